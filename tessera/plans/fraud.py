@@ -184,13 +184,14 @@ def split_scorable(tx: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFram
     return good, feats.filter(F.col("reject_reason").isNotNull())
 
 
-def score_transactions(model: FraudModel, tx: DataFrame) -> tuple[DataFrame, DataFrame]:
+def score_transactions(model: FraudModel, tx: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(scored rows, rejected rows); ``keep`` names input columns carried onto the scored rows."""
     good, rejected = split_scorable(tx, model.codes)
-    inputs = good.select("arrival_seq", "transaction_id", "user_id", "is_fraud",
+    inputs = good.select("arrival_seq", "transaction_id", "user_id", "is_fraud", *keep,
                          *[F.col(c).cast("double").alias(c) for c in FEATURES])
     scored = score(model, inputs).select(
         "arrival_seq", "transaction_id", "user_id", "amount", F.col("probability_1").alias("fraud_probability"),
-        F.col("predicted").alias("is_fraud_predicted"), F.col("is_fraud").alias("actual_fraud"))
+        F.col("predicted").alias("is_fraud_predicted"), F.col("is_fraud").alias("actual_fraud"), *keep)
     return scored, rejected
 
 
