@@ -32,23 +32,24 @@ def global_positions(df: DataFrame, order: list[str], groups: list[str] | None =
     """Add the 1-based position in ``order`` within ``groups`` and inclusive running sums of ``sums``.
 
     ``bucket`` must be non-decreasing in ``order``; by default it comes from
-    quantiles of the first order column.
+    quantiles of the first order column.  Helper columns carry a ``__gp_``
+    prefix so they cannot clash with the caller's columns.
     """
     groups = groups or []
     sums = sums or []
     if bucket is None:
         bucket = quantile_buckets(df, order[0], buckets)
-    b = df.withColumn("_bucket", bucket)
-    per = b.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"),
-                                            *[F.sum(s).alias(f"_t_{s}") for s in sums])
-    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per.select(*groups, "_bucket",
-                         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
-                         *[F.coalesce(F.sum(f"_t_{s}").over(before), F.lit(0)).alias(f"_off_{s}") for s in sums])
-    inside = Window.partitionBy(*groups, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = b.select("*", F.count(F.lit(1)).over(inside).alias("_ln"),
-                     *[F.coalesce(F.sum(s).over(inside), F.lit(0)).alias(f"_ls_{s}") for s in sums])
-    joined = local.join(offsets, groups + ["_bucket"])
-    out = joined.select(*df.columns, (F.col("_off_n") + F.col("_ln")).alias(position),
-                        *[(F.col(f"_off_{s}") + F.col(f"_ls_{s}")).alias(f"cum_{s}") for s in sums])
+    b = df.withColumn("__gp_bucket", bucket)
+    per = b.groupBy(*groups, "__gp_bucket").agg(F.count(F.lit(1)).alias("__gp_n"),
+                                            *[F.sum(s).alias(f"__gp_t_{s}") for s in sums])
+    before = Window.partitionBy(*groups).orderBy("__gp_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per.select(*groups, "__gp_bucket",
+                         F.coalesce(F.sum("__gp_n").over(before), F.lit(0)).alias("__gp_off_n"),
+                         *[F.coalesce(F.sum(f"__gp_t_{s}").over(before), F.lit(0)).alias(f"__gp_off_{s}") for s in sums])
+    inside = Window.partitionBy(*groups, "__gp_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = b.select("*", F.count(F.lit(1)).over(inside).alias("__gp_local_n"),
+                     *[F.coalesce(F.sum(s).over(inside), F.lit(0)).alias(f"__gp_ls_{s}") for s in sums])
+    joined = local.join(offsets, groups + ["__gp_bucket"])
+    out = joined.select(*df.columns, (F.col("__gp_off_n") + F.col("__gp_local_n")).alias(position),
+                        *[(F.col(f"__gp_off_{s}") + F.col(f"__gp_ls_{s}")).alias(f"cum_{s}") for s in sums])
     return out
