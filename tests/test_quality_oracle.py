@@ -6,7 +6,8 @@ from tests.oracle import assert_same, duck
 
 JOBS = ["row_count_check", "not_null_check", "unique_check", "accepted_values_check", "foreign_key_check",
         "freshness_check", "partition_coverage_check", "between_check", "compound_unique_check",
-        "quality_quarantine", "row_count_baseline_check", "daily_quality_backfill", "schema_drift_check"]
+        "quality_quarantine", "row_count_baseline_check", "daily_quality_backfill", "schema_drift_check",
+        "quality_suite_run"]
 
 
 @pytest.mark.parametrize("name", JOBS)
