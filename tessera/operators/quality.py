@@ -198,3 +198,49 @@ def counts_before(df: DataFrame, column: str, days: list[date]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(d).alias("metric_date"), F.col(f"d{i}").cast("bigint").alias("value"))
                       for i, d in enumerate(days)])
     return agg.select(F.explode(pairs).alias("p")).select("p.*")
+
+
+def scalar_check(df: DataFrame, check: dict, as_of: str, as_of_date: date):
+    """(check name, aggregate, observed from the aggregate, verdict from observed) for a check that one
+    aggregation answers, or None.  All such checks of a table then share a single scan."""
+    kind = check["type"]
+    if kind == "row_count_min":
+        minimum = check["value"]
+        return ("row_count_min", F.count(F.lit(1)), lambda a: a.cast("double"), lambda o: o >= minimum)
+    if kind == "not_null":
+        c = check["column"]
+        return (f"not_null:{c}", F.count_if(F.col(c).isNull()), lambda a: a.cast("double"), lambda o: o == 0)
+    if kind == "accepted_values":
+        c = check["column"]
+        return (f"accepted_values:{c}", F.count_if(outside_values(c, check["values"])), lambda a: a.cast("double"),
+                lambda o: o == 0)
+    if kind == "between":
+        c = check["column"]
+        return (f"between:{c}", F.count_if(out_of_range(c, check.get("min"), check.get("max"))),
+                lambda a: a.cast("double"), lambda o: o == 0)
+    if kind == "freshness":
+        c, hours = check["column"], check["max_age_hours"]
+        age = lambda a: (F.unix_micros(_lit_ts(as_of)) - F.unix_micros(a)) / F.lit(3.6e9)
+        return (f"freshness:{c}", F.max(F.col(c).cast("timestamp")), age,
+                lambda o: F.coalesce(o <= hours, F.lit(False)))
+    if kind == "partition_coverage":
+        c, days = check["date_column"], check["days"]
+        first = as_of_date - timedelta(days=days - 1)
+        col = F.col(c)
+        day = col if isinstance(df.schema[c].dataType, T.DateType) else F.to_date(col)
+        in_window = (day >= F.lit(first)) & (day <= F.lit(as_of_date))
+        missing = lambda a: F.size(F.array_except(F.sequence(F.lit(first), F.lit(as_of_date)), a)).cast("double")
+        return (f"partition_coverage:{c}", F.collect_set(F.when(in_window, day)), missing, lambda o: o == 0)
+    return None
+
+
+def scalar_checks(df: DataFrame, table: str, specs: list) -> DataFrame:
+    """Results of ``scalar_check`` specs over ``df`` in one aggregation, one row per check."""
+    agg = df.agg(*[expr.alias(f"_a{i}") for i, (_, expr, _, _) in enumerate(specs)])
+    rows = []
+    for i, (name, _, observe, verdict) in enumerate(specs):
+        observed = observe(F.col(f"_a{i}"))
+        rows.append(F.struct(F.lit(name).alias("check_name"), observed.alias("observed"),
+                             verdict(observed).alias("passed")))
+    return agg.select(F.explode(F.array(*rows)).alias("r")).select(
+        F.lit(table).alias("table_name"), "r.check_name", "r.observed", "r.passed")

@@ -310,19 +310,29 @@ def run_quality_suite(spark: SparkSession, tables: dict[str, DataFrame], suite:
             missing, extra, retyped = q.schema_drift(df.schema, _schema(EXPECTED_SCHEMAS[spec["expect_schema"]]))
             drift = len(missing) + len(extra) + len(retyped)
             frames.append(spark.createDataFrame([(name, "schema_drift", float(drift), drift == 0)], RESULT_SCHEMA))
+        scalar = [sc for sc in (q.scalar_check(df, c, as_of, as_of_date) for c in spec["checks"]) if sc]
+        if scalar:
+            frames.append(q.scalar_checks(df, name, scalar))
         for check in spec["checks"]:
-            frames.append(_check(spark, tables, name, check, as_of, as_of_date))
-            if check["type"] == "row_count_min":
-                metrics = q.row_count(df, name).select(
-                    F.lit(as_of_date).alias("metric_date"), F.lit(spec.get("database", "")).alias("db"),
-                    F.lit(spec.get("schema", "")).alias("schema"), F.lit(name).alias("table"),
-                    F.lit("row_count").alias("metric"), F.col("observed").alias("value"))
-                record_metric(metrics, os.path.join(out_dir, "metric_history"))
+            if q.scalar_check(df, check, as_of, as_of_date) is None:
+                frames.append(_check(spark, tables, name, check, as_of, as_of_date))
         if spec.get("quarantine") and name == "claim_headers":
             quarantine(failing_rows(df, tables["members"]), os.path.join(out_dir, f"{name}_errors"), run_id)
     results = q.union_all(frames)
     results.write.mode("overwrite").parquet(os.path.join(out_dir, "results_detail"))
     detail = spark.read.schema(RESULT_SCHEMA).parquet(os.path.join(out_dir, "results_detail"))
+    # Today's row counts go into the metric history from the stored results, without another scan.
+    counted = {spec["name"]: (spec.get("database", ""), spec.get("schema", "")) for spec in suite["tables"]
+               if any(c["type"] == "row_count_min" for c in spec["checks"])}
+    if counted:
+        def place(i: int):
+            pairs = [x for n, p in counted.items() for x in (F.lit(n), F.lit(p[i]))]
+            return F.element_at(F.create_map(*pairs), F.col("table_name"))
+        metrics = detail.filter(F.col("check_name") == "row_count_min").select(
+            F.lit(as_of_date).alias("metric_date"), place(0).alias("db"), place(1).alias("schema"),
+            F.col("table_name").alias("table"), F.lit("row_count").alias("metric"),
+            F.col("observed").cast("bigint").alias("value"))
+        record_metric(metrics, os.path.join(out_dir, "metric_history"))
     verdict = detail.agg(F.count_if(~F.col("passed")).cast("double").alias("observed")).select(
         F.lit("*").alias("table_name"), F.lit("suite").alias("check_name"), "observed",
         (F.col("observed") == 0).alias("passed"))
