@@ -29,7 +29,7 @@ from tessera.operators.metrics import (class_balance, classification_report, con
                                        ranking_metrics)
 from tessera.operators.ordering import global_positions
 from tessera.operators.sampling import smote, stratified_split
-from tessera.session import shared_dir
+from tessera.session import cut_lineage, shared_dir
 from tessera.sources.tables import read_table
 
 SEED = 42
@@ -141,9 +141,9 @@ def evaluation(scored: DataFrame, label: str = "label") -> DataFrame:
 
 def train_fraud_model(tx: DataFrame, path: str, max_iter: int = 100) -> DataFrame:
     """Encode, split 80/20 by class, oversample the training fraud rows, fit, store; returns test metrics."""
-    codes = encode_categories(tx).checkpoint()
+    codes = cut_lineage(encode_categories(tx))
     rows = labelled_rows(tx, codes)
-    split = stratified_split(rows, "label", "arrival_seq", 0.2, SEED).checkpoint()
+    split = cut_lineage(stratified_split(rows, "label", "arrival_seq", 0.2, SEED))
     train = split.filter(F.col("split") == "train").drop("split")
     test = split.filter(F.col("split") == "test").drop("split")
     synthetic = smote(train, FEATURES, "label", "arrival_seq", k=5, seed=SEED)

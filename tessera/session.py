@@ -45,7 +45,10 @@ def shared_dir(spark: SparkSession) -> str:
     on a cluster the setting is required, because a machine-local folder would
     not survive the loss of the executor that wrote it.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(named)
+    current = named or spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
@@ -54,6 +57,13 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def cut_lineage(df):
+    """A reliable checkpoint of ``df`` in the shared folder, so lost executors cannot force a recompute
+    of everything before it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder below the shared folder for one run of one job."""
     path = os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
