@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.session import run_folder
+from tessera.session import cut_lineage, run_folder
 from tessera.sources.feeds import (CONTRACT_COLUMNS, CURATED_SCHEMA, FEED_CONTRACT, feed_rows, read_csv,
                                    write_csv, write_quality_reports)
 from tessera.sources.tables import read_table
@@ -285,7 +285,8 @@ def curate_feeds(raw: DataFrame, out_dir: str) -> dict:
     and dropped rows per vendor, JSON) and ``curated`` (CSV with a header)
     below ``out_dir``.  Nothing is published when no feed has rows.
     """
-    stats = feed_statistics(feed_rows(raw))
+    # One row per vendor, read by the summary and both reports: computed from the feeds once.
+    stats = cut_lineage(feed_statistics(feed_rows(raw)))
     summary = stats.select("vendor", "total_rows", "kept_rows", "dropped_rows").collect()
     spark = raw.sparkSession
     small = spark.createDataFrame(summary, "vendor string, total_rows bigint, kept_rows bigint, dropped_rows bigint")
