@@ -22,6 +22,39 @@ SESSION_DEFAULTS = {
 }
 
 
+# Streaming state that can grow large belongs in RocksDB, off the JVM heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict:
+    """Settings for a large cluster, sized from the bytes the biggest job reads.
+
+    Scans split files into ``partition_bytes`` pieces; shuffles start with
+    about one partition per ``partition_bytes`` of input (at least three per
+    core) and adaptive execution coalesces them to that advisory size, so no
+    task holds more than a few hundred megabytes whether a job reads a
+    gigabyte or a hundred terabytes.  A shuffle partition five times the
+    median and above ``partition_bytes`` counts as skewed and is split.
+    Dimensions up to 64 MiB measured at run time may be broadcast; anything
+    larger is joined by shuffle.  The initial shuffle width stops at 65,536:
+    shuffles carry pruned, partially aggregated rows, far fewer bytes than
+    the scans, and beyond that width map-output bookkeeping costs more than
+    it saves.
+    """
+    initial = min(max(total_cores * 3, input_bytes // partition_bytes), 65_536)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the defaults above."""

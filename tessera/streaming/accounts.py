@@ -17,11 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.upsert import upsert_partitions
 from tessera.plans.churn import DAY_COLUMNS, daily_activity
+from tessera.session import ROCKSDB_PROVIDER
 from tessera.sources.events import ENVELOPE, split_valid
 
 FEATURE_KEYS = ["account_id", "event_date"]
-# Large streaming state belongs in RocksDB, off the JVM heap.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_event_stream(spark: SparkSession, folder: str, file_format: str = "parquet",
