@@ -8,9 +8,9 @@ same DataFrame of ``source_file`` plus the contract columns.
 
 from __future__ import annotations
 
-import glob
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,20 +65,23 @@ def read_json_feeds(spark: SparkSession, folder: str, pattern: str = "*_ads_samp
     ``multiline`` reads whole-file JSON arrays; pass False for JSON Lines, which
     Spark splits across tasks.
     """
-    paths = sorted(glob.glob(os.path.join(folder, pattern)))
-    if not paths:
-        return spark.createDataFrame([], T.StructType([T.StructField("source_file", T.StringType())]
-                                                      + FEED_SCHEMA.fields))
-    df = spark.read.schema(FEED_SCHEMA).option("multiLine", multiline).json(paths)
+    empty = spark.createDataFrame([], T.StructType([T.StructField("source_file", T.StringType())]
+                                                   + FEED_SCHEMA.fields))
+    try:
+        df = (spark.read.schema(FEED_SCHEMA).option("multiLine", multiline).option("pathGlobFilter", pattern)
+              .json(folder))
+    except AnalysisException:
+        return empty
     return df.withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)) \
         .select("source_file", *CONTRACT_COLUMNS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = CURATED_SCHEMA) -> DataFrame:
     """A header CSV table read with a schema; a missing path gives an empty table."""
-    if not glob.glob(os.path.join(path, "*.csv")) and not os.path.isfile(path):
+    try:
+        return spark.read.schema(schema).option("header", True).csv(path)
+    except AnalysisException:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("header", True).csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> bool:

@@ -24,3 +24,17 @@ JOBS = {
 def test_matches_reference_sql(spark, sf001, name):
     ordered = name in ("vendor_summary", "top_products", "top_campaign_rows")
     assert_same(JOBS[name](spark, sf001), duck(sf001), reference_sql(name), ordered=ordered)
+
+
+def test_feed_reader_takes_matching_files_and_tolerates_missing_folders(spark, tmp_path):
+    import json
+
+    from tessera.sources.feeds import read_csv, read_json_feeds
+    # Made-up vendor feed and an unrelated file in the same folder.
+    (tmp_path / "acme_ads_sample.json").write_text(json.dumps(
+        [{"campaign_id": "c1", "product": "p", "impressions": 10, "clicks": 1, "spend": 2.0, "conversions": 0}]))
+    (tmp_path / "notes.json").write_text(json.dumps([{"campaign_id": "x"}]))
+    rows = read_json_feeds(spark, str(tmp_path)).collect()
+    assert [(r["source_file"], r["campaign_id"]) for r in rows] == [("acme_ads_sample.json", "c1")]
+    assert read_json_feeds(spark, str(tmp_path / "missing")).count() == 0
+    assert read_csv(spark, str(tmp_path / "missing")).count() == 0
