@@ -53,3 +53,17 @@ def test_console_runs_a_query(spark, sf001):
         spark, sf001, "SELECT platform, count(*) AS n FROM campaign_metrics GROUP BY platform -- per platform")
     total = sum(r["n"] for r in got.collect())
     assert total == spark.read.parquet(f"{sf001}/campaign_metrics.parquet").count()
+
+
+def test_churn_scoring_covers_every_account_day(spark, sf001, tmp_path):
+    from tessera.sources.events import split_valid
+    from tessera.sources.tables import read_table
+    rows = churn.training_set(split_valid(read_table(spark, sf001, "account_events"))[0])
+    path = str(tmp_path / "churn")
+    churn.train_churn_model(rows, path, max_iter=5)
+    scored = churn.score_churn(churn.ChurnModel.load(spark, path), rows.drop("churn_30d", "revenue_90d"))
+    keys = ["account_id", "event_date"]
+    assert scored.count() == rows.count()
+    assert scored.select(*keys).exceptAll(rows.select(*keys)).count() == 0
+    assert scored.filter((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
+    assert scored.filter(F.col("churn_predicted") != (F.col("churn_probability") >= 0.5)).count() == 0
