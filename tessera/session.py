@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC clock arithmetic and adaptive execution,
 # which coalesces small shuffles, splits skewed join partitions and turns a
 # sort-merge join into a broadcast join only after measuring the built side.
+# Checkpoint files are removed once nothing references their data.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -52,6 +54,7 @@ def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int =
         "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
 
 

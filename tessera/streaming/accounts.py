@@ -48,7 +48,13 @@ def account_day_features_stream(events: DataFrame, table: str, checkpoint: str,
     days = daily_activity(valid).select(*DAY_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, table, FEATURE_KEYS, "event_date", validate=False)
+        # The upsert reads the batch twice; caching it is enough, since the stream's own checkpoint,
+        # not a copy of each batch, is what a restart recovers from.
+        batch = batch.persist()
+        try:
+            upsert_partitions(batch, table, FEATURE_KEYS, "event_date", validate=False, materialize=False)
+        finally:
+            batch.unpersist()
 
     writer = days.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
