@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import global_positions
+from tessera.operators.ordering import bucket_count, global_positions
 
 
 def class_balance(df: DataFrame, label: str) -> DataFrame:
@@ -34,11 +34,15 @@ def histogram_by_class(df: DataFrame, value: str, label: str, bins: int = 50) ->
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
 
 
-def _score_table(scored: DataFrame, score: str, label: str) -> DataFrame:
+def _score_table(scored: DataFrame, score: str, label: str, rows: int) -> DataFrame:
+    """Per distinct score: positives, negatives and their running sums in score order.
+
+    There are at most ``rows`` distinct scores, which sizes the ordering buckets.
+    """
     positive = F.col(label).cast("boolean")
     per_score = scored.groupBy(F.col(score).alias("s")).agg(
         F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg"))
-    return global_positions(per_score, ["s"], sums=["pos", "neg"])
+    return global_positions(per_score, ["s"], sums=["pos", "neg"], buckets=bucket_count(rows))
 
 
 def ranking_metrics(scored: DataFrame, score: str, label: str) -> DataFrame:
@@ -56,7 +60,7 @@ def ranking_metrics(scored: DataFrame, score: str, label: str) -> DataFrame:
     if P == 0 or N == 0:
         return spark.createDataFrame([(None if N == 0 or P == 0 else 0.0, None if P == 0 else 1.0, P, N)],
                                      "roc_auc double, average_precision double, positives bigint, negatives bigint")
-    t = _score_table(rows, score, label)
+    t = _score_table(rows, score, label, P + N)
     neg_below = F.col("cum_neg") - F.col("neg")
     tp = F.lit(P) - (F.col("cum_pos") - F.col("pos"))
     fp = F.lit(N) - (F.col("cum_neg") - F.col("neg"))

@@ -10,14 +10,35 @@ caller with a tie-breaker.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Rows one window task sorts per bucket; bucket counts grow with the data to keep this bound.
+ROWS_PER_BUCKET = 2_000_000
+
+
+def bucket_count(rows: int, least: int = 64, most: int = 4096) -> int:
+    """Value-range buckets for ``rows`` rows: about ROWS_PER_BUCKET each, between ``least`` and ``most``."""
+    return int(min(most, max(least, math.ceil(rows / ROWS_PER_BUCKET))))
+
+
+def hash_bits(rows: int) -> int:
+    """Top hash bits giving about ROWS_PER_BUCKET rows per hash bucket (6 to 20 bits)."""
+    return int(min(20, max(6, math.ceil(math.log2(max(rows, 1) / ROWS_PER_BUCKET)))))
+
+
 def quantile_buckets(df: DataFrame, column: str, buckets: int) -> Column:
-    """Bucket number by approximate quantile boundaries of ``column`` (a small sampling job)."""
+    """Bucket number by approximate quantile boundaries of ``column`` (a small sampling job).
+
+    The relative error shrinks with the bucket count so that neighbouring
+    boundaries stay distinct.
+    """
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(b for b in df.approxQuantile(column, probs, 0.001) if b is not None))
+    error = min(0.001, 0.1 / buckets)
+    bounds = sorted(set(b for b in df.approxQuantile(column, probs, error) if b is not None))
     return sum((F.when(F.col(column) > F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
 
 

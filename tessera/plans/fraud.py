@@ -27,7 +27,7 @@ from tessera.functions.transactions import (FEATURES, all_features_present, arri
                                             high_amount, hour_written, micros, unusual_hour, with_features)
 from tessera.operators.metrics import (class_balance, classification_report, confusion_matrix, histogram_by_class,
                                        ranking_metrics)
-from tessera.operators.ordering import global_positions
+from tessera.operators.ordering import bucket_count, global_positions
 from tessera.operators.sampling import smote, stratified_split
 from tessera.session import cut_lineage, shared_dir
 from tessera.sources.tables import read_table
@@ -281,7 +281,7 @@ def running_score_metrics(predictions: DataFrame, flag: str = "is_fraud_predicte
                               F.col(latency).cast("double").alias("_l"),
                               F.col(latency).isNotNull().cast("int").alias("_ln"))
     base = base.withColumn("_l", F.coalesce(F.col("_l"), F.lit(0.0)))
-    pos = global_positions(base, ["arrival_seq"], sums=["_f", "_l", "_ln"])
+    pos = global_positions(base, ["arrival_seq"], sums=["_f", "_l", "_ln"], buckets=bucket_count(base.count()))
     marks = pos.filter(F.col("position") % every == 0)
     earlier = pos.select((F.col("position") + window).alias("position"), F.col("cum__l").alias("_pl"),
                          F.col("cum__ln").alias("_pn"))

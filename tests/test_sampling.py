@@ -40,3 +40,12 @@ def test_smote_reaches_parity_between_neighbours(spark):
     lo = df.filter("label = 1").agg(F.min("a"), F.max("a"), F.min("b"), F.max("b")).first()
     for r in synth.collect():
         assert lo[0] <= r["a"] <= lo[1] and lo[2] <= r["b"] <= lo[3] and r["label"] == 1.0
+
+
+def test_bucket_sizes_grow_with_rows():
+    from tessera.operators.ordering import ROWS_PER_BUCKET, bucket_count, hash_bits
+    assert bucket_count(1000) == 64 and hash_bits(1000) == 6
+    assert bucket_count(1000 * ROWS_PER_BUCKET) == 1000
+    assert bucket_count(10 ** 15) == 4096
+    assert 2 ** hash_bits(100 * 2 ** 30) * ROWS_PER_BUCKET >= 100 * 2 ** 30
+    assert hash_bits(10 ** 15) == 20
