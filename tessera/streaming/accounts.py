@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators.upsert import upsert_partitions
 from tessera.plans.churn import DAY_COLUMNS, daily_activity
 from tessera.session import ROCKSDB_PROVIDER
-from tessera.sources.events import ENVELOPE, split_valid
+from tessera.sources.events import ENVELOPE
 
 FEATURE_KEYS = ["account_id", "event_date"]
 
@@ -44,8 +44,8 @@ def account_day_features_stream(events: DataFrame, table: str, checkpoint: str,
                                 available_now: bool = False) -> StreamingQuery:
     """Maintain the account-day features table at ``table`` from a stream of raw events."""
     use_rocksdb_state(events.sparkSession)
-    valid, _ = split_valid(events)
-    days = daily_activity(valid).select(*DAY_COLUMNS)
+    # The day aggregation keeps only valid events itself, parsing each payload once.
+    days = daily_activity(events).select(*DAY_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The upsert reads the batch twice; caching it is enough, since the stream's own checkpoint,
