@@ -55,11 +55,12 @@ class WordTokenizer:
     emptied when its ids outgrow ``POOL_IDS``.  Neither changes the ids.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, plain_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = plain_text
         self._empty()
 
     def _empty(self) -> None:
@@ -141,10 +142,14 @@ def _gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
     return data[np.repeat(starts - begin[:-1], ends - starts) + np.arange(begin[-1])], begin
 
 
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """This Python worker's tokenizer for a definition, kept from task to task."""
-    key = hash(definition)
+def word_tokenizer(definition: str, plain_text: bool = False) -> WordTokenizer:
+    """This Python worker's tokenizer for a definition, kept from task to task.
+
+    With ``plain_text``, the names of special tokens in a text are text like any
+    other, so a text can't hold an end-of-document id.
+    """
+    key = hash((definition, plain_text))
     if key not in _loaded:
         _loaded.clear()
-        _loaded[key] = WordTokenizer(definition)
+        _loaded[key] = WordTokenizer(definition, plain_text)
     return _loaded[key]
