@@ -1,14 +1,14 @@
 """Find and remove benchmark passages in training documents.
 
 The benchmark's texts are normalised into windows of ten words; their hashes
-form a small table that travels to every task.  Tasks hash the windows of their
+form a small table that is broadcast to every task.  Tasks hash the windows of their
 documents, look them up, and compare the words of every hit with the benchmark's
 own, so an agreeing hash alone never counts.  A benchmark text of fewer words is
 one shorter window.
 
-Benchmarks larger than ``BLOCK_BYTES`` are taken in blocks: the documents pass
-one block after the other within the same tasks, so what a task holds at a time
-stays bounded however large the benchmark is.
+Benchmarks larger than ``BLOCK_BYTES`` are taken in blocks: all documents pass
+one block, their marks are stored, and the next block adds to them, so what is
+broadcast at a time stays bounded however large the benchmark is.
 
 NULL and wordless texts have no words and no hits.  A benchmark row with a NULL
 id takes part in the hits, but has no id to report.  Repeated ids count once.
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.textbatch import ALPHANUMERIC, TextBatch, covered, pieces, window_starts, windows
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 WINDOW = 10
@@ -30,51 +31,60 @@ TABLE_BITS = 22
 
 
 class BenchmarkWindows:
-    """The windows of some benchmark texts by hash, with their words for comparison."""
+    """The windows of some benchmark texts, sorted by hash, with their words for comparison.
+
+    Everything lies in a few flat arrays, about six times the size of the texts.
+    """
 
     def __init__(self, items: list[tuple], window: int):
-        self.by_size: dict[int, dict[int, dict[tuple, list]]] = {}
-        texts = pa.array([text for _, text in items], pa.large_string())
-        row = 0
-        for low, high, batch in pieces(texts):
+        self.ids = [item_id for item_id, _ in items]
+        words, hashes, counts = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for _, _, batch in pieces(pa.array([text for _, text in items], pa.large_string())):
             batch = batch.lowered()
+            raw = batch.data.tobytes()
             starts, ends, first = batch.runs(ALPHANUMERIC)
-            hashes = batch.hashes(starts, ends)
-            words = [batch.data[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist())]
-            for i in range(high - low):
-                a, b = int(first[i]), int(first[i + 1])
-                size = min(window, b - a)
-                if size:
-                    for k, h in enumerate(windows(hashes[a:b], size).tolist()):
-                        same = self.by_size.setdefault(size, {}).setdefault(h, {})
-                        owners = same.setdefault(tuple(words[a + k:a + k + size]), [])
-                        if items[row + i][0] not in owners:
-                            owners.append(items[row + i][0])
-            row += high - low
-        self.tables = {}
-        for size, found in self.by_size.items():
-            table = np.zeros(1 << TABLE_BITS, bool)
-            table[np.array(list(found), np.uint64) >> np.uint64(64 - TABLE_BITS)] = True
-            self.tables[size] = table
+            words += [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+            hashes.append(batch.hashes(starts, ends))
+            counts.append(np.diff(first))
+        self.text, counts = b" ".join(words), np.concatenate(counts)
+        self.ends = np.cumsum(np.array([len(w) + 1 for w in words], np.int64)) - 1
+        self.starts = np.concatenate([[0], self.ends + 1]).astype(np.int64)
+        first = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+        self.item = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        self.by_size = {}
+        for size in np.unique(np.minimum(counts, window)).tolist():
+            if size:
+                each = windows(np.concatenate(hashes), size)
+                own = window_starts(first, size) & (np.minimum(counts, window)[self.item[:len(each)]] == size)
+                places = np.flatnonzero(own).astype(np.int32)
+                places = places[np.argsort(each[places], kind="stable")]
+                likely = np.zeros(1 << TABLE_BITS, bool)
+                likely[each[places] >> np.uint64(64 - TABLE_BITS)] = True
+                self.by_size[size] = likely, each[places], places
+
+    def items_with(self, words: bytes, size: int, places: list[int]) -> set:
+        """Ids of the items that have exactly these words at one of the places."""
+        return {self.ids[self.item[p]] for p in places if self.text[self.starts[p]:self.ends[p + size - 1]] == words}
 
     def scan(self, batch: TextBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, dict[int, set]]:
         """Words of a batch of texts (start, end, each text's first), which of them are hit, and the ids per text."""
         starts, ends, first = batch.runs(ALPHANUMERIC)
-        hashes = batch.hashes(starts, ends)
-        hit, owners = np.zeros(len(starts), bool), {}
-        for size, table in self.tables.items():
+        hashes, raw = batch.hashes(starts, ends), batch.data.tobytes()
+        hit, owners, compared = np.zeros(len(starts), bool), {}, {}
+        for size, (table, keys, places) in self.by_size.items():
             each = windows(hashes, size)
-            likely = np.flatnonzero(table[(each >> np.uint64(64 - TABLE_BITS)).astype(np.int64)])
-            likely = likely[window_starts(first, size)[likely]]
+            at = np.flatnonzero(table[(each >> np.uint64(64 - TABLE_BITS)).astype(np.int64)])
+            at = at[window_starts(first, size)[at]]
+            low, high = np.searchsorted(keys, each[at]), np.searchsorted(keys, each[at], "right")
             sure = []
-            for at, h in zip(likely.tolist(), each[likely].tolist()):
-                same = self.by_size[size].get(h)
-                if same:
-                    words = tuple(batch.data[starts[k]:ends[k]].tobytes() for k in range(at, at + size))
-                    if words in same:
-                        sure.append(at)
-                        text = int(np.searchsorted(first, at, "right")) - 1
-                        owners.setdefault(text, set()).update(same[words])
+            for k in np.flatnonzero(high > low).tolist():
+                here = int(at[k])
+                words = b" ".join([raw[a:b] for a, b in zip(starts[here:here + size], ends[here:here + size])])
+                if words not in compared:
+                    compared[words] = self.items_with(words, size, places[low[k]:high[k]].tolist())
+                if compared[words]:
+                    sure.append(here)
+                    owners.setdefault(int(np.searchsorted(first, here, "right")) - 1, set()).update(compared[words])
             if sure:
                 hit |= covered(np.array(sure), size, len(hit))
         return starts, ends, first, hit, owners
@@ -97,11 +107,12 @@ class BenchmarkWindows:
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The benchmark's items in parts of about ``block_bytes`` of text each."""
-    items = benchmark.select(F.col("item_id"), F.col("text").cast("string").alias("text")).where("text is not null")
+    """The benchmark's distinct items in parts of about ``block_bytes`` of text each."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias(
+        "text")).where("text is not null").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-total // block_bytes)
-    return [items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == k) for k in range(parts)]
+    parts = max(-(-total // block_bytes), 1)
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k) for k in range(parts)]
 
 
 ADDED = ("n_words", "n_hit", "hit_spans", "item_ids")
@@ -120,11 +131,13 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     kinds = ("long", "long", "array<array<long>>", "array<string>")
     out = docs.drop(*added).select("*", *[F.lit(None).cast(k).alias(n) for n, k in zip(added, kinds)])
     place = {name: k for k, name in enumerate(out.columns)}
-    for part in _blocks(benchmark, block_bytes) or [benchmark.limit(0).select("item_id", "text")]:
-        items = spark.sparkContext.broadcast([(None if r[0] is None else str(r[0]), r[1]) for r in part.collect()])
+    for k, part in enumerate(_blocks(benchmark, block_bytes)):
+        shared = spark.sparkContext.broadcast(BenchmarkWindows([tuple(r) for r in part.collect()], window))
+        if k:
+            out = cut_lineage(out)
 
-        def scan(batches, items=items):
-            known = BenchmarkWindows(items.value, window)
+        def scan(batches, shared=shared):
+            known = shared.value
             for table in batches:
                 columns = list(table.columns)
                 before = [columns[place[name]].to_pylist() for name in added[2:]]

@@ -146,7 +146,8 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer: str
 
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     width = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    ordered = ordered.repartitionByRange(width, "doc_id").sortWithinPartitions("doc_id")
+    by = ["doc_id", F.xxhash64("text")]  # repeated ids keep one order however often a task runs
+    ordered = ordered.repartitionByRange(width, *by).sortWithinPartitions(*by)
     files = ordered.mapInArrow(write, "file long, path string, n_tokens long")
     manifest = f"{folder}/manifest"
     files.write.parquet(manifest)

@@ -89,7 +89,7 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
     """Learn from the columns text and lang of ``docs``; rows without a lang are left out."""
-    labelled = docs.where("lang is not null and text is not null")
+    labelled = docs.where("lang is not null")
     per_language = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(per_language)
     share = min(1.0, fit_rows / max(sum(per_language.values()), 1))

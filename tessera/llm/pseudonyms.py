@@ -26,12 +26,12 @@ ROUNDS = 8
 DATE_SPAN = (270, 271)
 KEY_SETTING = "spark.tessera.pseudonym.key"
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
 IP = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<![\d])\d(?:[ -]?\d){12,18}(?![\d])"
+CARD = r"(?<!\d)(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 PHONE = r"(?:(?<![\w+])\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<![\w.-])\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)"
 ANY = "|".join((EMAIL, SECRET, IP, DATE, SSN, CARD, PHONE))
 
@@ -153,5 +153,5 @@ def pseudonym_key(spark: SparkSession) -> str:
 def pseudonyms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text with personal data replaced, and whether anything was."""
     docs = read_table(spark, tables_dir, "documents")
-    new = pseudonymise(docs.withColumn("before", F.col("text")), pseudonym_key(spark))
-    return new.withColumn("changed", ~F.col("text").eqNullSafe(F.col("before"))).drop("before")
+    new = pseudonymise(docs.withColumn("_before", F.col("text")), pseudonym_key(spark))
+    return new.withColumn("changed", ~F.col("text").eqNullSafe(F.col("_before"))).drop("_before")

@@ -22,6 +22,8 @@ fingerprint, and a group's id where another row of the group has one.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -30,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.textbatch import pieces
+from tessera.llm.textbatch import PIECE_BYTES, pieces
 from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
@@ -39,27 +41,53 @@ RADIUS = 2
 LARGE_SHARD = 512
 
 
+def _parts(text: bytes, most: int = PIECE_BYTES) -> Iterator[bytes]:
+    """A text cut at white space into parts of about ``most`` bytes."""
+    at = 0
+    while at < len(text):
+        space = re.compile(rb"\s").search(text, at + most)
+        end = space.start() if space else len(text)
+        yield text[at:end]
+        at = end
+
+
+def shingle_hashes(text: bytes, shingle: int) -> Iterator[list[int]]:
+    """XXH64 of all word shingles, in lists of bounded length; a text of fewer words is one shingle."""
+    from xxhash import xxh64_intdigest
+
+    words, short = [], True
+    for part in _parts(text):
+        words += part.split()
+        if len(words) >= shingle:
+            yield [xxh64_intdigest(s, 42) for s in map(b" ".join, zip(*[words[k:] for k in range(shingle)]))]
+            words, short = words[len(words) - shingle + 1:], False
+    if short and words:
+        yield [xxh64_intdigest(b" ".join(words), 42)]
+
+
 def text_fingerprints(texts: list[bytes], shingle: int = SHINGLE) -> np.ndarray:
     """SimHash fingerprints of lower-case UTF-8 texts, as unsigned 64-bit integers."""
-    from xxhash import xxh64_intdigest
+    votes, counts = np.zeros((len(texts), 64), np.int64), np.zeros(len(texts), np.int64)
+    hashes, owners = [], []
 
-    hashes, counts = [], []
-    for text in texts:
-        words = text.split()
-        shingles = map(b" ".join, zip(*[words[k:] for k in range(shingle)])) if len(words) > shingle else (
-            [b" ".join(words)] if words else [])
-        before = len(hashes)
-        hashes += [xxh64_intdigest(s, 42) for s in shingles]
-        counts.append(len(hashes) - before)
-    counts = np.array(counts, np.int64)
-    out = np.zeros(len(texts), np.uint64)
-    some = np.flatnonzero(counts)
-    if len(some):
-        begin = np.concatenate([[0], np.cumsum(counts)])[:-1][some]
+    def vote():
+        begin = np.flatnonzero(np.diff(owners, prepend=-1))
         bits = np.unpackbits(np.array(hashes, ">u8").view(np.uint8)).reshape(-1, 64)
-        votes = np.add.reduceat(bits, begin, axis=0, dtype=np.int32)
-        out[some] = np.packbits(2 * votes > counts[some, None], axis=1).view(">u8")[:, 0]
-    return out
+        who = np.array(owners)[begin]
+        votes[who] += np.add.reduceat(bits, begin, axis=0, dtype=np.int32)
+        counts[who] += np.diff(np.append(begin, len(owners)))
+        hashes.clear()
+        owners.clear()
+
+    for i, text in enumerate(texts):
+        for some in shingle_hashes(text, shingle):
+            hashes.extend(some)
+            owners.extend([i] * len(some))
+            if len(hashes) > 1 << 18:
+                vote()
+    if hashes:
+        vote()
+    return np.packbits(2 * votes > counts[:, None], axis=1).view(">u8")[:, 0].astype(np.uint64)
 
 
 def fingerprint_documents(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
