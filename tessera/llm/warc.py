@@ -66,11 +66,11 @@ def derive_records(responses: DataFrame) -> DataFrame:
     """
     payload = F.coalesce(F.col("payload").cast("string"), F.lit(""))
     title = F.btrim(F.regexp_replace(F.regexp_extract(payload, r"(?is)<title\b[^>]*+>(.*?)</title", 1), r"\s+", " "))
-    fields = F.concat(
-        F.lit("title: "), _resolved(title),
-        F.lit("\r\nsource-payload-digest: "), F.coalesce("payload_digest", F.lit("")), F.lit("\r\n"),
-        # Header lines stay as they came, each marked as the source's own.
-        F.regexp_replace(F.btrim(F.coalesce("http_headers", F.lit(""))), r"(?m)^", "source-http: "), F.lit("\r\n"))
+    # Header lines stay as they came, each marked as the source's own.
+    headers = F.nullif(F.btrim("http_headers"), F.lit(""))
+    headers = F.coalesce(F.concat(F.regexp_replace(headers, r"(?m)^", "source-http: "), F.lit("\r\n")), F.lit(""))
+    fields = F.concat(F.lit("title: "), _resolved(title), F.lit("\r\nsource-payload-digest: "),
+                      F.coalesce("payload_digest", F.lit("")), F.lit("\r\n"), headers)
     kinds = F.array(
         F.struct(F.lit("metadata").alias("warc_type"), _record_id(F.col("record_id"), "metadata").alias("warc_record_id"),
                  F.lit("application/warc-fields").alias("content_type"), fields.alias("content")),
@@ -105,4 +105,4 @@ def write_warc(records: DataFrame, folder: str) -> DataFrame:
                     n += 1
         yield pa.RecordBatch.from_pydict({"path": [path], "n_records": [n]})
 
-    return records.select(record_header(records), "content").mapInArrow(write, "path string, n_records long")
+    return records.select(record_header(records).alias("header"), "content").mapInArrow(write, "path string, n_records long")
