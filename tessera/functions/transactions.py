@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import broadcast_small
+
 # Model features in the order the model expects them.
 FEATURES = ["amount", "amount_log", "category_code", "hour", "day_of_week", "is_night", "is_weekend",
             "latitude", "longitude"]
@@ -29,9 +31,10 @@ def amount_log(amount: Column) -> Column:
 
 def with_features(df: DataFrame, codes: DataFrame, how: str = "left") -> DataFrame:
     """The nine model features; ``codes`` maps category to code (an inner join drops unseen categories)."""
+    codes = broadcast_small(codes.select("category", F.col("code").alias("category_code")))
     hour = hour_written(F.col("timestamp"))
     dow = day_of_week(F.col("timestamp"))
-    return (df.join(codes.select("category", F.col("code").alias("category_code")), "category", how)
+    return (df.join(codes, "category", how)
             .withColumn("amount_log", amount_log(F.col("amount")))
             .withColumn("hour", hour)
             .withColumn("day_of_week", dow)

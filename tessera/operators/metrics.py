@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import broadcast_small
 from tessera.operators.ordering import bucket_count, global_positions
 
 
@@ -21,7 +22,7 @@ def class_balance(df: DataFrame, label: str) -> DataFrame:
 
 def histogram_by_class(df: DataFrame, value: str, label: str, bins: int = 50) -> DataFrame:
     """Equal-width bins over each class's own range; the last bin holds the maximum; empty bins are 0."""
-    bounds = df.groupBy(label).agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
+    bounds = broadcast_small(df.groupBy(label).agg(F.min(value).alias("lo"), F.max(value).alias("hi")))
     width = (F.col("hi") - F.col("lo")) / bins
     binned = df.join(bounds, label).select(
         label, F.when(F.col("hi") == F.col("lo"), F.lit(1))

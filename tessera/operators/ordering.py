@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,26 +21,31 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 2_000_000
 
 
-def bucket_count(rows: int, least: int = 64, most: int = 4096) -> int:
-    """Value-range buckets for ``rows`` rows: about ROWS_PER_BUCKET each, between ``least`` and ``most``."""
-    return int(min(most, max(least, math.ceil(rows / ROWS_PER_BUCKET))))
+def bucket_count(rows: int, least: int = 64) -> int:
+    """Value-range buckets for ``rows`` rows: about ROWS_PER_BUCKET each, ``least`` or more."""
+    return max(least, math.ceil(rows / ROWS_PER_BUCKET))
 
 
 def hash_bits(rows: int) -> int:
-    """Top hash bits giving about ROWS_PER_BUCKET rows per hash bucket (6 to 20 bits)."""
-    return int(min(20, max(6, math.ceil(math.log2(max(rows, 1) / ROWS_PER_BUCKET)))))
+    """Top hash bits giving about ROWS_PER_BUCKET rows per hash bucket, 6 or more."""
+    return max(6, math.ceil(math.log2(max(rows, 1) / ROWS_PER_BUCKET)))
 
 
-def quantile_buckets(df: DataFrame, column: str, buckets: int) -> Column:
-    """Bucket number by approximate quantile boundaries of ``column`` (a small sampling job).
+def with_quantile_bucket(df: DataFrame, column: str, buckets: int, name: str) -> DataFrame:
+    """Add a bucket number by approximate quantile boundaries of ``column``, found by binary search.
 
     The relative error shrinks with the bucket count so that neighbouring
-    boundaries stay distinct.
+    boundaries stay distinct.  NULL comes first and NaN last, as in Spark's order.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    error = min(0.001, 0.1 / buckets)
-    bounds = sorted(set(b for b in df.approxQuantile(column, probs, error) if b is not None))
-    return sum((F.when(F.col(column) > F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
+    bounds = df.approxQuantile(column, probs, min(0.001, 0.1 / buckets))
+    bounds = sorted({b for b in bounds if b is not None and math.isfinite(b)})
+    value = F.coalesce(F.col(column).cast("double"), F.lit(float("-inf")))
+    if not bounds:
+        return df.withColumn(name, F.isnan(value).cast("double"))
+    search = Bucketizer(splits=[float("-inf"), *bounds, float("inf")], inputCol="__gp_value", outputCol=name,
+                        handleInvalid="keep")
+    return search.transform(df.withColumn("__gp_value", value)).drop("__gp_value")
 
 
 def hash_buckets(column: str, bits: int = 6) -> Column:
@@ -59,8 +65,9 @@ def global_positions(df: DataFrame, order: list[str], groups: list[str] | None =
     groups = groups or []
     sums = sums or []
     if bucket is None:
-        bucket = quantile_buckets(df, order[0], buckets)
-    b = df.withColumn("__gp_bucket", bucket)
+        b = with_quantile_bucket(df, order[0], buckets, "__gp_bucket")
+    else:
+        b = df.withColumn("__gp_bucket", bucket)
     per = b.groupBy(*groups, "__gp_bucket").agg(F.count(F.lit(1)).alias("__gp_n"),
                                             *[F.sum(s).alias(f"__gp_t_{s}") for s in sums])
     before = Window.partitionBy(*groups).orderBy("__gp_bucket").rowsBetween(Window.unboundedPreceding, -1)

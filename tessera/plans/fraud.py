@@ -11,7 +11,6 @@ before the shuffle, so each map task forwards at most ten rows per user.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 from dataclasses import dataclass
@@ -29,8 +28,8 @@ from tessera.operators.metrics import (class_balance, classification_report, con
                                        ranking_metrics)
 from tessera.operators.ordering import bucket_count, global_positions
 from tessera.operators.sampling import smote, stratified_split
-from tessera.session import cut_lineage, shared_dir
-from tessera.sources.tables import read_table
+from tessera.session import cut_lineage, run_folder, shared_dir
+from tessera.sources.tables import path_exists, read_table, table_version
 
 SEED = 42
 THRESHOLD = 0.5
@@ -151,25 +150,23 @@ def train_fraud_model(tx: DataFrame, path: str, max_iter: int = 100) -> DataFram
     pipeline = _pipeline(max_iter=max_iter).fit(fit_rows)
     model = FraudModel(pipeline, codes, list(FEATURES), THRESHOLD)
     model.save(path)
-    metrics = evaluation(score(FraudModel.load(tx.sparkSession, path), test))
+    scored = score(FraudModel.load(tx.sparkSession, path), test).select("probability_1", "predicted", "label")
+    metrics = evaluation(cut_lineage(scored))
     metrics.write.mode("overwrite").parquet(os.path.join(path, "test_metrics"))
     return tx.sparkSession.read.parquet(os.path.join(path, "test_metrics"))
 
 
-def model_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Where the model trained on ``tables_dir`` is stored, below the shared folder."""
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "models", f"{name}-{tag}")
+def model_path(spark: SparkSession, tables_dir: str, name: str, table: str = "card_transactions") -> str:
+    """Where what was made from a table's current files is stored, below the shared folder."""
+    return os.path.join(shared_dir(spark), "models", f"{name}-{table_version(spark, tables_dir, table)}")
 
 
 def stored_fraud_model(spark: SparkSession, tables_dir: str) -> FraudModel:
     """The stored model for these tables, trained first when none is stored yet."""
     path = model_path(spark, tables_dir, "fraud")
-    try:
-        return FraudModel.load(spark, path)
-    except Exception:
+    if not path_exists(spark, os.path.join(path, "meta", "_SUCCESS")):
         train_fraud_model(_tx(spark, tables_dir), path)
-        return FraudModel.load(spark, path)
+    return FraudModel.load(spark, path)
 
 
 def split_scorable(tx: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -275,22 +272,23 @@ def running_score_metrics(predictions: DataFrame, flag: str = "is_fraud_predicte
     mean latency of the last ``window`` predictions.
 
     Global positions and running sums come from the bucketed ordering; the
-    trailing mean is a difference of running sums, joined on position.
+    trailing mean is a difference of running sums, joined on position.  Latencies
+    are summed as decimals, which keep their digits beside far larger sums.
     """
     base = predictions.select("arrival_seq", F.col(flag).cast("int").alias("_f"),
-                              F.col(latency).cast("double").alias("_l"),
-                              F.col(latency).isNotNull().cast("int").alias("_ln"))
-    base = base.withColumn("_l", F.coalesce(F.col("_l"), F.lit(0.0)))
+                              F.col(latency).cast("decimal(28,6)").alias("_l"))
+    base = base.withColumn("_ln", F.col("_l").isNotNull().cast("int")).withColumn(
+        "_l", F.coalesce(F.col("_l"), F.lit(0).cast("decimal(28,6)")))
     pos = global_positions(base, ["arrival_seq"], sums=["_f", "_l", "_ln"], buckets=bucket_count(base.count()))
     marks = pos.filter(F.col("position") % every == 0)
     earlier = pos.select((F.col("position") + window).alias("position"), F.col("cum__l").alias("_pl"),
                          F.col("cum__ln").alias("_pn"))
     j = marks.join(earlier, "position", "left")
-    lat_sum = F.col("cum__l") - F.coalesce(F.col("_pl"), F.lit(0.0))
+    lat_sum = F.col("cum__l") - F.coalesce(F.col("_pl"), F.lit(0).cast("decimal(38,6)"))
     lat_n = F.col("cum__ln") - F.coalesce(F.col("_pn"), F.lit(0))
     return j.select(F.col("position").alias("rows_so_far"), "arrival_seq",
                     (F.col("cum__f") * 100.0 / F.col("position")).alias("fraud_pct"),
-                    F.when(lat_n > 0, lat_sum / lat_n).alias("avg_latency_ms"))
+                    F.when(lat_n > 0, lat_sum.cast("double") / lat_n).alias("avg_latency_ms"))
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
@@ -325,7 +323,7 @@ def stratified_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def minority_oversampling(spark: SparkSession, tables_dir: str) -> DataFrame:
     tx = _tx(spark, tables_dir)
     split = stratified_split(labelled_rows(tx, encode_categories(tx)), "label", "arrival_seq", 0.2, SEED)
-    train = split.filter(F.col("split") == "train")
+    train = cut_lineage(split.filter(F.col("split") == "train"))
     return smote(train, FEATURES, "label", "arrival_seq", k=5, seed=SEED)
 
 
@@ -333,8 +331,12 @@ def fraud_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_fraud_model(_tx(spark, tables_dir), model_path(spark, tables_dir, "fraud"))
 
 
-def fraud_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return score_transactions(stored_fraud_model(spark, tables_dir), _tx(spark, tables_dir))[0]
+def fraud_batch_scoring(spark: SparkSession, tables_dir: str, reject_path: str | None = None) -> DataFrame:
+    """Score all transactions; rows that can't be scored are written to ``reject_path`` with their reason."""
+    scored, rejected = score_transactions(stored_fraud_model(spark, tables_dir), _tx(spark, tables_dir))
+    rejected.select("arrival_seq", "transaction_id", "user_id", "category", "reject_reason").write.mode(
+        "overwrite").parquet(reject_path or os.path.join(run_folder(spark, "fraud_scoring"), "rejects"))
+    return scored
 
 
 def fraud_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.sampling import nearest_neighbours, smote
@@ -46,6 +47,23 @@ def test_bucket_sizes_grow_with_rows():
     from tessera.operators.ordering import ROWS_PER_BUCKET, bucket_count, hash_bits
     assert bucket_count(1000) == 64 and hash_bits(1000) == 6
     assert bucket_count(1000 * ROWS_PER_BUCKET) == 1000
-    assert bucket_count(10 ** 15) == 4096
+    assert bucket_count(10 ** 15) * ROWS_PER_BUCKET >= 10 ** 15
     assert 2 ** hash_bits(100 * 2 ** 30) * ROWS_PER_BUCKET >= 100 * 2 ** 30
-    assert hash_bits(10 ** 15) == 20
+    assert 2 ** hash_bits(10 ** 15) * ROWS_PER_BUCKET >= 10 ** 15
+
+
+@pytest.mark.parametrize("n, window", [(24, 8), (600, 256)])
+def test_neighbours_are_exact_at_every_number_of_blocks(spark, n, window):
+    rng = random.Random(n)
+    pts = [(i, [rng.gauss(0, 5) for _ in range(9)]) for i in range(n)]
+    names = [f"x{k}" for k in range(9)]
+    df = spark.createDataFrame([(i, *x) for i, x in pts], "id long, " + ", ".join(f"{c} double" for c in names))
+    got = {r["id"]: r["neighbours"] for r in nearest_neighbours(df, "id", names, k=5, window=window).collect()}
+    assert {i: [round(math.dist(x, y), 9) for y in got[i]] for i, x in pts} == _brute(pts, 5)
+
+
+def test_trailing_mean_keeps_its_digits_after_very_large_values(spark):
+    from tessera.plans.fraud import running_score_metrics
+    rows = [(i, False, 1e18 if i <= 50 else 5.0) for i in range(1, 301)]
+    out = running_score_metrics(spark.createDataFrame(rows, "arrival_seq long, is_fraud_predicted boolean, latency_ms double"))
+    assert {r.avg_latency_ms for r in out.collect() if r.rows_so_far >= 150} == {5.0}
