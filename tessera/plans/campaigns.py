@@ -9,8 +9,6 @@ vendor therefore never lands whole in one task.
 from __future__ import annotations
 
 import os
-import re
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -104,18 +102,22 @@ def _family_matches(dtype: T.DataType, contract_type: str) -> bool:
     return True if families is None else isinstance(dtype, families)
 
 
-def contract_columns(rows: DataFrame) -> DataFrame:
-    """Missing, extra and mistyped contract columns per vendor, judged on delivered (non-NULL) values."""
+def contract_columns(rows: DataFrame, contract: list[tuple[str, str, bool]] = FEED_CONTRACT) -> DataFrame:
+    """Missing, extra and mistyped columns per vendor, judged on delivered (non-NULL) values.
+
+    ``contract`` lists (name, type, required) of the columns that a feed promises.
+    """
     fields = {f.name: f.dataType for f in rows.schema.fields}
-    present = [c for c in CONTRACT_COLUMNS if c in fields]
+    names = [name for name, _, _ in contract]
+    present = [c for c in names if c in fields]
     per_vendor = rows.groupBy("vendor").agg(*[F.count(c).alias(f"has_{c}") for c in present])
-    delivered = {c: (F.col(f"has_{c}") > 0) if c in present else F.lit(False) for c in CONTRACT_COLUMNS}
-    extras = [c for c in fields if c not in CONTRACT_COLUMNS and c not in ("vendor", "source_file")]
+    delivered = {c: (F.col(f"has_{c}") > 0) if c in present else F.lit(False) for c in names}
+    extras = [c for c in fields if c not in names and c not in ("vendor", "source_file")]
     mismatch = [F.when(delivered[name] & F.lit(not _family_matches(fields[name], kind)), F.lit(name))
-                for name, kind, _ in FEED_CONTRACT if name in present]
+                for name, kind, _ in contract if name in present]
     return per_vendor.select(
         "vendor",
-        F.array_compact(F.array(*[F.when(~delivered[c], F.lit(c)) for c in CONTRACT_COLUMNS])).alias("missing_columns"),
+        F.array_compact(F.array(*[F.when(~delivered[c], F.lit(c)) for c in names])).alias("missing_columns"),
         F.array(*[F.lit(c) for c in extras]).cast("array<string>").alias("extra_columns"),
         (F.array_compact(F.array(*mismatch)) if mismatch else F.array().cast("array<string>")).alias("type_mismatches"))
 
@@ -223,39 +225,32 @@ def revenue_by_campaign(metrics: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- read-only SQL over the metrics table
 
-_READ_ONLY_START = {"select", "with", "values", "table", "from"}
-_WRITE_WORDS = {"insert", "update", "delete", "merge", "create", "drop", "alter", "truncate", "replace",
-                "set", "reset", "add", "refresh", "cache", "uncache", "load", "grant", "revoke", "msck",
-                "use", "call", "overwrite", "analyze", "declare", "execute", "export", "import"}
-
-
-def _code_only(sql: str) -> str:
-    """The statement with comments and quoted text removed."""
-    sql = re.sub(r"/\*.*?\*/", " ", sql, flags=re.S)
-    sql = re.sub(r"--[^\n]*", " ", sql)
-    return re.sub(r"'(?:[^'\\]|\\.|'')*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`", " x ", sql)
+_NOT_QUERIES = ("Command", "ParsedStatement", "CompoundPlanStatement")
 
 
-def check_read_only(sql: str) -> str:
-    """Accept one query statement; raise ValueError for commands, writes or several statements."""
-    code = _code_only(sql).strip().rstrip(";").strip()
-    if ";" in code:
-        raise ValueError("only one statement is allowed")
-    words = re.findall(r"[a-z_]+", code.lower())
-    if not words or words[0] not in _READ_ONLY_START:
-        raise ValueError("only SELECT queries are allowed")
-    bad = sorted(set(words) & _WRITE_WORDS)
-    if bad:
-        raise ValueError(f"not a read-only query: {', '.join(bad)}")
-    return sql.strip().rstrip(";")
+def check_read_only(spark: SparkSession, sql: str) -> None:
+    """Raise ValueError unless Spark's parser reads ``sql`` as one query without commands or writes."""
+    session = spark._jsparkSession
+    try:
+        todo = [session.sessionState().sqlParser().parsePlan(sql)]
+    except Exception as error:
+        raise ValueError(f"not a single SQL query: {error}") from error
+    kinds = [session.getClass().getClassLoader().loadClass(f"org.apache.spark.sql.catalyst.plans.logical.{name}")
+             for name in _NOT_QUERIES]
+    while todo:
+        plan = todo.pop()
+        if any(kind.isInstance(plan) for kind in kinds):
+            raise ValueError(f"only queries are allowed, not {plan.nodeName()}")
+        children = plan.children()
+        todo += [children.apply(i) for i in range(children.size())]
 
 
 def run_query(spark: SparkSession, sql: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Run analyst SQL after the read-only check, with ``tables`` registered as views."""
-    text = check_read_only(sql)
+    check_read_only(spark, sql)
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(text)
+    return spark.sql(sql)
 
 
 # ---------------------------------------------------------------- jobs over a tables folder
@@ -305,8 +300,11 @@ def vendor_feed_curation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv(spark, os.path.join(out, "curated"), CURATED_SCHEMA)
 
 
-def vendor_feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality_report(feed_statistics(feed_rows(_feeds(spark, tables_dir))))
+def vendor_feed_quality_report(spark: SparkSession, tables_dir: str, reports_path: str | None = None) -> DataFrame:
+    """Check every vendor's feed; JSON reports, one per vendor and a combined one, go to ``reports_path``."""
+    report = cut_lineage(quality_report(feed_statistics(feed_rows(_feeds(spark, tables_dir)))))
+    write_quality_reports(report, reports_path or run_folder(spark, "feed_quality"))
+    return report
 
 
 def feed_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,7 +316,8 @@ def feed_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_contract_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return contract_columns(feed_rows(_feeds(spark, tables_dir)))
+    feeds = _feeds(spark, tables_dir)
+    return contract_columns(feed_rows(feeds, keep=[c for c in feeds.columns if c not in CONTRACT_COLUMNS]))
 
 
 def contract_rule_enforcement(spark: SparkSession, tables_dir: str) -> DataFrame:

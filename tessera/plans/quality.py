@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -144,13 +145,24 @@ def compound_unique_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quarantine
 
-def failing_rows(headers: DataFrame, members: DataFrame) -> DataFrame:
-    """Header rows failing the accepted-status or member-reference check, one row per failed check."""
-    bad_status = headers.filter(q.outside_values("claim_status", CLAIM_STATUSES)) \
-        .withColumn("check", F.lit("accepted_values:claim_status"))
-    bad_member = q.orphans(headers, "member_id", members, "member_natural_key") \
-        .withColumn("check", F.lit("foreign_key:member_id"))
-    return bad_status.unionByName(bad_member.select(*bad_status.columns))
+# The checks of claim headers whose failing rows are set aside.
+HEADER_CHECKS = [
+    {"type": "accepted_values", "column": "claim_status", "values": CLAIM_STATUSES},
+    {"type": "foreign_key", "column": "member_id", "ref_table": "members", "ref_column": "member_natural_key"}]
+
+def failing_rows(table: str, checks: list[dict], tables: dict[str, DataFrame]) -> DataFrame | None:
+    """Rows failing an accepted-values or foreign-key check, one row per failed check; None without such checks."""
+    df, found = tables[table], []
+    for check in checks:
+        column = check.get("column")
+        if check["type"] == "accepted_values":
+            bad = df.filter(q.outside_values(column, check["values"]))
+        elif check["type"] == "foreign_key":
+            bad = q.orphans(df, column, tables[check["ref_table"]], check["ref_column"])
+        else:
+            continue
+        found.append(bad.select(*df.columns, F.lit(f"{check['type']}:{column}").alias("check")))
+    return reduce(DataFrame.unionByName, found) if found else None
 
 
 def quarantine(failing: DataFrame, errors_path: str, run_id: str) -> DataFrame:
@@ -165,8 +177,8 @@ def quarantine(failing: DataFrame, errors_path: str, run_id: str) -> DataFrame:
 
 def quality_quarantine(spark: SparkSession, tables_dir: str, run_id: str = "2024-07-01") -> DataFrame:
     path = os.path.join(run_folder(spark, "quality"), "claim_headers_errors")
-    return quarantine(failing_rows(_t(spark, tables_dir, "claim_headers"), _t(spark, tables_dir, "members")),
-                      path, run_id)
+    tables = {name: _t(spark, tables_dir, name) for name in ("claim_headers", "members")}
+    return quarantine(failing_rows("claim_headers", HEADER_CHECKS, tables), path, run_id)
 
 
 # ---------------------------------------------------------------- metric history and baselines
@@ -185,15 +197,18 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(history_path).select(*HISTORY_KEY, "value")
 
 
-def trailing_baseline(history: DataFrame, days: int = 7, tolerance: float = 50.0) -> DataFrame:
-    """Per history row: the exact median of the same metric's values dated ``days`` before through that day."""
+def trailing_baseline(history: DataFrame, days: int = 7, tolerance: float = 50.0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per history row: the exact median of the same metric's values dated ``days`` before through that day.
+
+    ``keep`` names columns of the history to put in front.
+    """
     w = (Window.partitionBy("db", "schema", "table", "metric").orderBy(F.unix_date(F.col("metric_date")))
          .rangeBetween(-days, 0))
     values = F.collect_list(F.col("value").cast("double")).over(w)
     med = q.median_of(values)
     cur = F.col("value").cast("double")
     return history.select(
-        "metric_date", F.col("value").cast("bigint").alias("value"), F.size(values).cast("int").alias("history_values"),
+        *keep, "metric_date", F.col("value").cast("bigint").alias("value"), F.size(values).cast("int").alias("history_values"),
         med.alias("median"),
         F.when(med.isNull() | (med == 0), F.lit(None).cast("double")).otherwise(q.pct_change(cur, med)).alias("pct_change"),
         q.baseline_passed(cur, med, tolerance).alias("passed"))
@@ -235,15 +250,13 @@ def row_count_baseline_check(spark: SparkSession, tables_dir: str, as_of_date: d
 
 SUITE = {
     "tables": [
-        {"name": "claim_headers", "database": "raw", "schema": "claims", "quarantine": True,
+        {"name": "claim_headers", "database": "raw", "schema": "claims",
          "expect_schema": "claim_headers",
          "checks": [{"type": "row_count_min", "value": 1, "tolerance_pct": 50},
                     {"type": "not_null", "column": "claim_number"},
                     {"type": "not_null", "column": "member_id"},
                     {"type": "unique", "column": "claim_number"},
-                    {"type": "accepted_values", "column": "claim_status", "values": CLAIM_STATUSES},
-                    {"type": "foreign_key", "column": "member_id", "ref_table": "members",
-                     "ref_column": "member_natural_key"},
+                    *HEADER_CHECKS,
                     {"type": "partition_coverage", "date_column": "service_start_date", "days": 7}]},
         {"name": "claim_lines", "database": "raw", "schema": "claims",
          "checks": [{"type": "not_null", "column": "claim_number"},
@@ -299,8 +312,14 @@ def _check(spark, tables: dict, table: str, check: dict, as_of: str, as_of_date:
 
 def run_quality_suite(spark: SparkSession, tables: dict[str, DataFrame], suite: dict, out_dir: str,
                       as_of: str = AS_OF, as_of_date: date = AS_OF_DATE, run_id: str | None = None,
-                      fail_on_error: bool = False) -> DataFrame:
-    """Run every declared check and write the results; raise afterwards if any failed and asked to."""
+                      fail_on_error: bool = False, history_path: str | None = None) -> DataFrame:
+    """Run every declared check and write the results; raise afterwards if any failed and asked to.
+
+    Below ``out_dir`` stand the results, the rows that failed an accepted-values
+    or foreign-key check (``<table>_errors``), and in ``baselines`` today's row
+    counts against those of the last week.  Give every run the same
+    ``history_path``; without one a run knows only its own counts.
+    """
     frames = []
     run_id = run_id or as_of_date.isoformat()
     for spec in suite["tables"]:
@@ -316,14 +335,16 @@ def run_quality_suite(spark: SparkSession, tables: dict[str, DataFrame], suite:
         for check in spec["checks"]:
             if q.scalar_check(df, check, as_of, as_of_date) is None:
                 frames.append(_check(spark, tables, name, check, as_of, as_of_date))
-        if spec.get("quarantine") and name == "claim_headers":
-            quarantine(failing_rows(df, tables["members"]), os.path.join(out_dir, f"{name}_errors"), run_id)
+        failing = failing_rows(name, spec["checks"], tables)
+        if failing is not None:
+            quarantine(failing, os.path.join(out_dir, f"{name}_errors"), run_id)
     results = q.union_all(frames)
     results.write.mode("overwrite").parquet(os.path.join(out_dir, "results_detail"))
     detail = spark.read.schema(RESULT_SCHEMA).parquet(os.path.join(out_dir, "results_detail"))
     # Today's row counts go into the metric history from the stored results, without another scan.
     counted = {spec["name"]: (spec.get("database", ""), spec.get("schema", "")) for spec in suite["tables"]
                if any(c["type"] == "row_count_min" for c in spec["checks"])}
+    jumped = 0
     if counted:
         def place(i: int):
             pairs = [x for n, p in counted.items() for x in (F.lit(n), F.lit(p[i]))]
@@ -332,14 +353,22 @@ def run_quality_suite(spark: SparkSession, tables: dict[str, DataFrame], suite:
             F.lit(as_of_date).alias("metric_date"), place(0).alias("db"), place(1).alias("schema"),
             F.col("table_name").alias("table"), F.lit("row_count").alias("metric"),
             F.col("observed").cast("bigint").alias("value"))
-        record_metric(metrics, os.path.join(out_dir, "metric_history"))
+        history_path = history_path or os.path.join(out_dir, "metric_history")
+        record_metric(metrics, history_path)
+        history = read_history(spark, history_path).filter(F.col("metric") == "row_count")
+        baselines = [trailing_baseline(history.filter(F.col("table") == spec["name"]), tolerance=c["tolerance_pct"], keep=("table",))
+                     for spec in suite["tables"] for c in spec["checks"] if c.get("tolerance_pct") is not None]
+        if baselines:
+            reduce(DataFrame.unionByName, baselines).filter(F.col("metric_date") == F.lit(as_of_date)).write.mode(
+                "overwrite").parquet(os.path.join(out_dir, "baselines"))
+            jumped = spark.read.parquet(os.path.join(out_dir, "baselines")).filter(~F.col("passed")).count()
     verdict = detail.agg(F.count_if(~F.col("passed")).cast("double").alias("observed")).select(
         F.lit("*").alias("table_name"), F.lit("suite").alias("check_name"), "observed",
         (F.col("observed") == 0).alias("passed"))
     final = detail.unionByName(verdict)
     final.write.mode("overwrite").parquet(os.path.join(out_dir, "results"))
     stored = spark.read.schema(RESULT_SCHEMA).parquet(os.path.join(out_dir, "results"))
-    if fail_on_error and stored.filter(~F.col("passed")).limit(1).count() > 0:
+    if fail_on_error and (jumped or not stored.filter(~F.col("passed")).isEmpty()):
         raise RuntimeError("data-quality suite failed")
     return stored
 

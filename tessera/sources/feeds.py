@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.sources.tables import path_exists
+
 # The feed contract: field, declared type, required flag, in contract order.
 FEED_CONTRACT = [
     ("campaign_id", "string", True),
@@ -35,6 +37,11 @@ FEED_SCHEMA = T.StructType([
     T.StructField("conversions", T.LongType()),
 ])
 
+# Quotes are doubled inside quoted values; white space belongs to a value.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# What the reader puts for "" until it is told from a missing value, which has no quotes.
+_EMPTY = "\x01empty\x01"
+
 CURATED_SCHEMA = T.StructType([T.StructField("vendor", T.StringType())] + FEED_SCHEMA.fields)
 
 
@@ -59,36 +66,42 @@ def feed_rows(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def read_json_feeds(spark: SparkSession, folder: str, pattern: str = "*_ads_sample.json",
-                    multiline: bool = True) -> DataFrame:
+                    multiline: bool = True, schema: T.StructType | None = FEED_SCHEMA) -> DataFrame:
     """Every matching feed file with its ``source_file``; a missing folder gives an empty table.
 
     ``multiline`` reads whole-file JSON arrays; pass False for JSON Lines, which
-    Spark splits across tasks.
+    Spark splits across tasks.  Without a ``schema`` the columns are those the
+    files have, so that a contract check sees extra and mistyped ones.
     """
     empty = spark.createDataFrame([], T.StructType([T.StructField("source_file", T.StringType())]
                                                    + FEED_SCHEMA.fields))
     try:
-        df = (spark.read.schema(FEED_SCHEMA).option("multiLine", multiline).option("pathGlobFilter", pattern)
-              .json(folder))
+        reader = spark.read.option("multiLine", multiline).option("pathGlobFilter", pattern)
+        df = (reader.schema(schema) if schema else reader).json(folder)
     except AnalysisException:
         return empty
     return df.withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)) \
-        .select("source_file", *CONTRACT_COLUMNS)
+        .select("source_file", *df.columns)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = CURATED_SCHEMA) -> DataFrame:
-    """A header CSV table read with a schema; a missing path gives an empty table."""
-    try:
-        return spark.read.schema(schema).option("header", True).csv(path)
-    except AnalysisException:
+    """A header CSV table read with a schema; a missing path gives an empty table.
+
+    Values come back as :func:`write_csv` got them.  A file is read by one task,
+    as values may hold line breaks.
+    """
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, emptyValue=_EMPTY).csv(path)
+    return df.select(*[F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else f.name for f in schema.fields])
 
 
 def write_csv(df: DataFrame, path: str) -> bool:
     """Overwrite a CSV table with a header. Writes nothing when ``df`` has no rows."""
     if df.isEmpty():
         return False
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return True
 
 
