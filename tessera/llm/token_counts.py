@@ -61,9 +61,10 @@ def count_document_tokens(files: DataFrame, end_id: int, id_type: str = "<u2", b
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"))
     stitched = found.join(scan, ["path", "block"])
     begins = F.concat(F.array("open_from"), F.transform("ends", lambda e: e + 1))
-    complete = stitched.select("path", "n_before", begins.alias("begins"), F.posexplode("ends").alias("k", "end")).select(
-        "path", (F.col("n_before") + F.col("k")).alias("document"), F.col("begins")[F.col("k")].alias("start"),
-        (F.col("end") - F.col("begins")[F.col("k")]).alias("n_tokens"), F.lit(True).alias("complete"))
+    each = F.zip_with(begins, "ends", lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    complete = stitched.select("path", "n_before", F.posexplode(each).alias("k", "each")).where("each.end is not null").select(
+        "path", (F.col("n_before") + F.col("k")).alias("document"), "each.start",
+        (F.col("each.end") - F.col("each.start")).alias("n_tokens"), F.lit(True).alias("complete"))
     rest = stitched.where(f"block = (n_ids - 1) div {block_ids}").select(
         "path", (F.col("n_before") + F.size("ends")).alias("document"),
         F.element_at(begins, -1).alias("start"), (F.col("n_ids") - F.element_at(begins, -1)).alias("n_tokens"),
