@@ -28,6 +28,7 @@ from tessera.llm.textbatch import (
 from tessera.sources.tables import read_table
 
 SAMPLE_ROWS = 2000
+SAMPLE_PARTITIONS = 8
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _UPPER, _LOWER = byte_class((0x41, 0x5A)), byte_class((0x61, 0x7A))
 _IN_LINE = ~byte_class((0x0A, 0x0A))
@@ -165,19 +166,31 @@ def cascade(batch: TextBatch, rules: list[Rule], measures: Measures | None = Non
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by rejections per second on the first ``sample_rows`` rows that Spark finds."""
+    """The rules by rejections per second on about ``sample_rows`` rows, the first ones of a few partitions."""
+    share = -(-sample_rows // SAMPLE_PARTITIONS)
+
     def trial(batches):
+        seconds, rejected, left = np.zeros(len(rules)), [], share
         for batch in batches:
-            for _, _, texts in pieces(batch.column(0)):
-                seconds, rejected = [], []
-                for rule in rules:
+            for _, _, texts in pieces(batch.column(0).slice(0, left)):
+                verdicts = []
+                for k, rule in enumerate(rules):
                     began = time.perf_counter()
-                    rejected.append(np.packbits(rule.rejects(Measures(TextBatch(texts.data, texts.offsets)))).tobytes())
-                    seconds.append(time.perf_counter() - began)
-                yield pa.RecordBatch.from_pydict({"rows": [texts.rows], "seconds": [seconds], "rejected": [rejected]})
-
-    found = docs.select(F.col("text").cast("string")).limit(sample_rows).mapInArrow(
-        trial, "rows long, seconds array<double>, rejected array<binary>").collect()
+                    verdicts.append(rule.rejects(Measures(TextBatch(texts.data, texts.offsets))))
+                    seconds[k] += time.perf_counter() - began
+                rejected.append(np.array(verdicts))
+            left -= batch.num_rows
+            if left <= 0:
+                break
+        if rejected:
+            rejected = np.concatenate(rejected, axis=1)
+            yield pa.RecordBatch.from_pydict({
+                "rows": [rejected.shape[1]], "seconds": [seconds.tolist()],
+                "rejected": [[np.packbits(row).tobytes() for row in rejected]]})
+
+    # Each partition answers with one row, and no more partitions are asked than it takes.
+    found = docs.select(F.col("text").cast("string")).mapInArrow(
+        trial, "rows long, seconds array<double>, rejected array<binary>").take(SAMPLE_PARTITIONS)
     if not found:
         return list(rules)
     seconds = np.sum([r.seconds for r in found], axis=0)
