@@ -172,10 +172,11 @@ def stored_fraud_model(spark: SparkSession, tables_dir: str) -> FraudModel:
 def split_scorable(tx: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows with a known category and every feature, rejected rows with a reason)."""
     feats = with_features(tx, codes, "left")
-    reason = (F.when(F.col("category").isNull(), F.lit("missing:category"))
-              .when(F.col("category_code").isNull(), F.lit("unseen:category")))
-    for c in FEATURES:
-        reason = reason.when(F.col(c).isNull(), F.lit(f"missing:{c}"))
+    # The first feature that is missing, in model order; a code is missing when its category is or is new.
+    missing = {c: [(F.col(c).isNull(), f"missing:{c}")] for c in FEATURES}
+    missing["category_code"] = [(F.col("category").isNull(), "missing:category"),
+                                (F.col("category_code").isNull(), "unseen:category")]
+    reason = F.coalesce(*[F.when(gone, F.lit(text)) for c in FEATURES for gone, text in missing[c]])
     feats = feats.withColumn("reject_reason", reason)
     good = feats.filter(F.col("reject_reason").isNull()).drop("reject_reason")
     return good, feats.filter(F.col("reject_reason").isNotNull())
