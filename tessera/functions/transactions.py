@@ -42,11 +42,6 @@ def with_features(df: DataFrame, codes: DataFrame, how: str = "left") -> DataFra
             .withColumn("is_weekend", dow.isin(5, 6)))
 
 
-def feature_vector_columns() -> list[Column]:
-    """Features as doubles, booleans as 0/1."""
-    return [F.col(c).cast("double").alias(c) for c in FEATURES]
-
-
 def all_features_present() -> Column:
     cond = F.lit(True)
     for c in FEATURES:

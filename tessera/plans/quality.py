@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tessera.operators import quality as q
 from tessera.operators.upsert import upsert_partitions
-from tessera.session import run_folder
+from tessera.session import cut_lineage, run_folder
 from tessera.sources.tables import read_table
 
 AS_OF = "2024-07-01 00:00:00"
@@ -181,6 +181,34 @@ def quality_quarantine(spark: SparkSession, tables_dir: str, run_id: str = "2024
     return quarantine(failing_rows("claim_headers", HEADER_CHECKS, tables), path, run_id)
 
 
+def offending_values(errors: DataFrame, table: str, checks: list[dict]) -> DataFrame:
+    """Rows set aside per column, check and distinct value that failed; NULL is one value."""
+    tag = {f"{c['type']}:{c['column']}": c for c in checks}
+    value = F.coalesce(*[F.when(F.col("check") == t, F.col(c["column"]).cast("string")) for t, c in tag.items()])
+    return errors.groupBy("check", value.alias("bad_value")).agg(F.count(F.lit(1)).alias("failed_rows")).select(
+        F.lit(table).alias("table_name"), F.substring_index("check", ":", -1).alias("column_name"),
+        F.substring_index("check", ":", 1).alias("check_name"), "bad_value", "failed_rows")
+
+
+def failed_rows_quarantine(spark: SparkSession, tables_dir: str, run_id: str = "2024-07-01",
+                           path: str | None = None) -> DataFrame:
+    """Set aside the failing rows of every table with accepted values or foreign keys; return the values at fault.
+
+    Each source table has its own errors table ``<table>_errors`` below
+    ``path``.  A rerun with the same ``run_id`` replaces its rows there.
+    """
+    path, checks = path or run_folder(spark, "quarantine"), {}
+    for table, column, values in ACCEPTED:
+        checks.setdefault(table, []).append({"type": "accepted_values", "column": column, "values": values})
+    for table, column, parent, key in RELATIONS:
+        checks.setdefault(table, []).append({"type": "foreign_key", "column": column, "ref_table": parent,
+                                             "ref_column": key})
+    tables = {name: _t(spark, tables_dir, name) for name in {*checks, *(parent for _, _, parent, _ in RELATIONS)}}
+    return q.union_all([
+        offending_values(quarantine(failing_rows(table, found, tables), os.path.join(path, f"{table}_errors"), run_id),
+                         table, found) for table, found in checks.items()])
+
+
 # ---------------------------------------------------------------- metric history and baselines
 
 HISTORY_KEY = ["metric_date", "db", "schema", "table", "metric"]
@@ -246,6 +274,59 @@ def row_count_baseline_check(spark: SparkSession, tables_dir: str, as_of_date: d
                       q.baseline_passed(cur, med, tolerance).alias("passed"))
 
 
+# Log tables of the nightly run, with their time columns.
+NIGHTLY = [("account_events", "event_time"), ("card_transactions", "timestamp"), ("query_log", "start_time"),
+           ("warehouse_metering", "start_time")]
+
+
+def nightly_metrics(df: DataFrame, column: str, first: date, last: date, days: int = 7) -> DataFrame:
+    """What a run at the end of each date from ``first`` to ``last`` sees: rows, newest time, days without a row.
+
+    The table is folded to one row per day first; each day then counts for all
+    runs after it.
+    """
+    end = _night(F.lit(last))
+    daily = df.select(F.col(column).cast("timestamp").alias("at")).filter(F.col("at") < end).groupBy(
+        F.to_date("at").alias("day")).agg(F.count(F.lit(1)).alias("n"), F.max("at").alias("newest"))
+    runs = df.sparkSession.createDataFrame([(first + timedelta(days=i),) for i in range((last - first).days + 1)],
+                                           "run_date date")
+    seen = daily.select("*", F.explode(F.sequence(F.greatest("day", F.lit(first)), F.lit(last))).alias("run_date"))
+    folded = seen.groupBy("run_date").agg(
+        F.sum("n").alias("row_count"), F.max("newest").alias("newest"),
+        F.count_if(F.col("day") > F.date_sub("run_date", days)).alias("present"))
+    age = (F.unix_micros(_night(F.col("run_date"))) - F.unix_micros("newest")) / F.lit(3.6e9)
+    return runs.join(folded, "run_date", "left").select(
+        "run_date", F.coalesce("row_count", F.lit(0)).alias("row_count"), age.alias("age_hours"),
+        (F.lit(days) - F.coalesce("present", F.lit(0))).cast("int").alias("missing_days"))
+
+
+def _night(day):
+    """Midnight after a date."""
+    return F.date_add(day, 1).cast("timestamp")
+
+
+def nightly_log_quality(spark: SparkSession, tables_dir: str, first: date = date(2024, 6, 1),
+                        last: date = date(2024, 6, 30), history_path: str | None = None) -> DataFrame:
+    """The nightly checks of the log tables for each date: row count against its baseline, freshness, day coverage.
+
+    Row counts are recorded in the metric history at ``history_path``, which
+    outlives the run; repeating a night replaces its values.
+    """
+    history_path = history_path or os.path.join(run_folder(spark, "nightly_quality"), "metric_history")
+    nights = cut_lineage(q.union_all([nightly_metrics(_t(spark, tables_dir, t), c, first, last).withColumn("table", F.lit(t))
+                                      for t, c in NIGHTLY]))
+    record_metric(nights.select(F.col("run_date").alias("metric_date"), F.lit("raw").alias("db"),
+                                F.lit("logs").alias("schema"), "table", F.lit("row_count").alias("metric"),
+                                F.col("row_count").alias("value")), history_path)
+    history = read_history(spark, history_path).filter((F.col("schema") == "logs") & (F.col("metric") == "row_count"))
+    baselines = trailing_baseline(history, keep=("table",)).select(
+        "table", F.col("metric_date").alias("run_date"), F.col("median").alias("baseline"), F.col("passed").alias("steady"))
+    fresh = F.coalesce(F.col("age_hours") <= 24, F.lit(False))
+    return nights.join(baselines, ["table", "run_date"]).select(
+        F.col("table").alias("table_name"), "run_date", "row_count", "baseline", "age_hours", "missing_days",
+        ((F.col("row_count") >= 1) & F.col("steady") & fresh & (F.col("missing_days") == 0)).alias("passed"))
+
+
 # ---------------------------------------------------------------- the suite
 
 SUITE = {

@@ -67,3 +67,21 @@ def test_churn_scoring_covers_every_account_day(spark, sf001, tmp_path):
     assert scored.select(*keys).exceptAll(rows.select(*keys)).count() == 0
     assert scored.filter((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
     assert scored.filter(F.col("churn_predicted") != (F.col("churn_probability") >= 0.5)).count() == 0
+
+
+def test_value_at_risk_ranks_every_current_account_by_its_latest_day(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+    from tessera.sources.tables import read_table
+    events = read_table(spark, sf001, "account_events")
+    rows = churn.training_set(events).cache()
+    churn.train_churn_model(rows, str(tmp_path / "churn"), max_iter=3)
+    churn.train_revenue_model(rows, str(tmp_path / "revenue"), max_iter=3)
+    ranked = churn.value_at_risk(events, churn.ChurnModel.load(spark, str(tmp_path / "churn")),
+                                 PipelineModel.load(str(tmp_path / "revenue" / "pipeline"))).orderBy("rank").collect()
+    gone = {r[0] for r in events.filter("event_type = 'cancel_request'").select("account_id").distinct().collect()}
+    latest = {r[0]: r[1] for r in churn.account_day_features(events).groupBy("account_id").agg(F.max("event_date")).collect()}
+    assert {r["account_id"]: r["event_date"] for r in ranked} == {a: d for a, d in latest.items() if a not in gone}
+    assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
+    order = [(-r["value_at_risk"], r["account_id"]) for r in ranked]
+    assert order == sorted(order)
+    assert all(r["value_at_risk"] == r["churn_probability"] * r["expected_revenue_90d"] for r in ranked)
