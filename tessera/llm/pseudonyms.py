@@ -6,8 +6,8 @@ keyed Feistel network: digits stay digits, separators stay in place, card number
 keep a valid check digit, dates stay dates.  A permutation sends equal values to
 equal pseudonyms and different values to different ones, so records stay linked
 across documents, and nobody without the key can turn a pseudonym back.  Names in
-e-mail addresses and long hexadecimal secrets have no fixed size to permute; they
-are replaced by keyed digests of the same length.
+e-mail addresses, passwords, access keys and long hexadecimal secrets have no fixed
+size to permute; they are replaced by keyed digests of the same length.
 
 Values that fail validation (a wrong check digit, an octet above 255, a 30th of
 February) are no personal data and stay as they are, as does all other text.
@@ -28,12 +28,15 @@ KEY_SETTING = "spark.tessera.pseudonym.key"
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
+# A cloud access key keeps its four letters in front, an assigned password its label.
+ACCESS_KEY = r"(?<![0-9A-Za-z])A[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])"
+PASSWORD = r"(?<![0-9A-Za-z])(?i:password|passwd|pwd)=[0-9A-Za-z+/_-]{6,}+"
 IP = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 PHONE = r"(?:(?<![\w+])\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<![\w.-])\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)"
-ANY = "|".join((EMAIL, SECRET, IP, DATE, SSN, CARD, PHONE))
+ANY = "|".join((EMAIL, SECRET, ACCESS_KEY, PASSWORD, IP, DATE, SSN, CARD, PHONE))
 
 
 def _draw(key: str, kind: Column, step: Column, value: Column) -> Column:
@@ -115,6 +118,13 @@ def pseudonym(value: Column, key: str) -> Column:
         F.greatest(F.length(local), F.lit(6)), F.lit(64)))
     email = F.concat(letters, F.lit("@"), F.substring_index(value, "@", -1))
 
+    # Sixteen letters and digits 2 to 7, as access keys have them.
+    access_key = F.concat(F.substring(value, 1, 4), F.upper(F.translate(
+        F.substring(digest("access key", value), 1, 16), "0189", "ghjk")))
+    word = F.substring_index(value, "=", -1)
+    hidden = digest("password", F.hex(word))  # passwords that differ in case are different
+    password = F.concat(F.substring_index(value, "=", 1), F.lit("="), F.rpad(hidden, F.length(word), hidden))
+
     # A telephone number keeps its country code: only the last ten digits, or all if fewer, are permuted.
     tail = F.least(F.length(digits), F.lit(10))
     phone = F.concat(F.substring(digits, F.lit(1), F.length(digits) - tail),
@@ -122,6 +132,8 @@ def pseudonym(value: Column, key: str) -> Column:
     valid_ssn = ~value.rlike(r"^(000|666|9)|-00-|-0000$")
     matches = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (F.when(F.contains(value, F.lit("@")), email)
+            .when(F.contains(value, F.lit("=")), password)
+            .when(matches(ACCESS_KEY), access_key)
             .when(matches(SECRET) & value.rlike("[A-Fa-f]"), F.substring(digest("secret", value), F.lit(1), F.length(value)))
             .when(matches(IP), F.when(F.forall(octets, lambda o: o <= 255), ip).otherwise(value))
             .when(matches(DATE), F.coalesce(date, value))
