@@ -28,9 +28,10 @@ KEY_SETTING = "spark.tessera.pseudonym.key"
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
-# A cloud access key keeps its four letters in front, an assigned password its label.
-ACCESS_KEY = r"(?<![0-9A-Za-z])A[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])"
-PASSWORD = r"(?<![0-9A-Za-z])(?i:password|passwd|pwd)=[0-9A-Za-z+/_-]{6,}+"
+# A cloud access key keeps its four letters in front, an assigned password its label.  Both patterns test their
+# first letter before what stands in front of it, so most places in a text cost one comparison.
+ACCESS_KEY = r"A(?<![0-9A-Za-z]A)[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])"
+PASSWORD = r"[Pp](?<![0-9A-Za-z][Pp])(?i:assword|asswd|wd)=[0-9A-Za-z+/_-]{6,}+"
 IP = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
