@@ -38,12 +38,9 @@ def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int =
     gigabyte or a hundred terabytes.  A shuffle partition five times the
     median and above ``partition_bytes`` counts as skewed and is split.
     Dimensions up to 64 MiB measured at run time may be broadcast; anything
-    larger is joined by shuffle.  The initial shuffle width stops at 65,536:
-    shuffles carry pruned, partially aggregated rows, far fewer bytes than
-    the scans, and beyond that width map-output bookkeeping costs more than
-    it saves.
+    larger is joined by shuffle.
     """
-    initial = min(max(total_cores * 3, input_bytes // partition_bytes), 65_536)
+    initial = max(total_cores * 3, input_bytes // partition_bytes)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(initial),
