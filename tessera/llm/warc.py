@@ -13,6 +13,8 @@ conversion record.  Repeated responses get repeated records.
 from __future__ import annotations
 
 import gzip
+import html
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,31 +26,50 @@ _UNSEEN = r"(?is)<(script|style|noscript|template|head)\b[^>]*+>.*?(?:</\1\s*>|\
 _BREAKS = (r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|blockquote|pre|hr|title)"
            r"\b[^>]*+>")
 _TAGS = r"<[/!?a-zA-Z][^>]*+>"
-# Character references of markup itself and of the space that does not break; & comes last, as it may begin others.
-_REFERENCES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&"))
+_REFERENCES = r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z][a-zA-Z0-9]{1,31};?)"
+# White space written as a reference is a space like any other, also the one that does not break.
+_SPACES = dict.fromkeys(map(ord, "\t\n\x0b\f\r\xa0"), " ")
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def _resolved(text: Column) -> Column:
-    for name, character in _REFERENCES:
-        text = F.replace(text, F.lit(name), F.lit(character))
-    return text
+def _character(found: re.Match) -> str:
+    """The text that a character reference stands for; none for a tag."""
+    if found[0][0] == "<":
+        return ""
+    try:
+        return html.unescape(found[0]).translate(_SPACES)
+    except ValueError:  # a number of thousands of digits
+        return "\ufffd"
 
 
-def plain_text(html: Column) -> Column:
+def _resolved(text: Column, pattern: str = _REFERENCES) -> Column:
+    """``text`` with all character references of HTML resolved in one pass, so none arises from another's result."""
+    def resolve(texts: pa.Array) -> pa.Array:
+        found = re.compile(pattern)
+        return pa.array([None if t is None else found.sub(_character, t) for t in texts.to_pylist()], pa.string())
+
+    return F.arrow_udf(resolve, "string")(text)
+
+
+def plain_text(page: Column) -> Column:
     """The visible text of a page: block elements end lines, white space is made single."""
-    text = F.regexp_replace(html, _UNSEEN, " ")
-    text = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, r"\s+", " "), _BREAKS, "\n"), _TAGS, "")
-    text = F.when(F.contains(text, F.lit("&")), _resolved(text)).otherwise(text)
+    text = F.regexp_replace(page, _UNSEEN, " ")
+    text = F.regexp_replace(F.regexp_replace(text, r"\s+", " "), _BREAKS, "\n")
+    text = _resolved(text, f"{_TAGS}|{_REFERENCES}")
     return F.btrim(F.regexp_replace(text, r" *\n[ \n]*", "\n"), F.lit(" \n"))
 
 
 def digest(content: Column) -> Column:
     """A labelled SHA-1 in base 32, as WARC files write it."""
-    number = lambda i: F.conv(F.substring(F.sha1(content), i * 5 + 1, F.lit(5)), 16, 10).cast("int")
-    letter = lambda i, shift: F.substring(F.lit(_BASE32), F.shiftright(number(i), shift).bitwiseAND(F.lit(31)) + 1, F.lit(1))
-    return F.concat(F.lit("sha1:"), F.array_join(F.transform(
-        F.sequence(F.lit(0), F.lit(7)), lambda i: F.concat(*[letter(i, s) for s in (15, 10, 5, 0)])), ""))
+    def written(sha1: Column) -> Column:
+        number = lambda i: F.conv(F.substring(sha1, i * 5 + 1, F.lit(5)), 16, 10).cast("int")
+        letter = lambda i, shift: F.substring(
+            F.lit(_BASE32), F.shiftright(number(i), shift).bitwiseAND(F.lit(31)) + 1, F.lit(1))
+        return F.array_join(F.transform(
+            F.sequence(F.lit(0), F.lit(7)), lambda i: F.concat(*[letter(i, s) for s in (15, 10, 5, 0)])), "")
+
+    # The array's one entry is hashed once, not again for every letter.
+    return F.concat(F.lit("sha1:"), F.element_at(F.transform(F.array(F.sha1(content)), written), 1))
 
 
 def _record_id(source: Column, kind: str) -> Column:

@@ -2,6 +2,8 @@ import base64
 import gzip
 import hashlib
 
+from pyspark.sql import functions as F
+
 from tessera.llm.warc import derive_records, write_warc
 
 PAGES = [  # made up for these tests
@@ -37,6 +39,18 @@ def test_two_linked_records_for_every_response(spark):
         "One two\nx < y\nend", "", "plain ünicode text, 1 < 2", "cut off"]
 
 
+def contents(spark, page):
+    rows = derive_records(responses(spark).limit(1).withColumn("payload", F.lit(page))).collect()
+    return {r.warc_type: r.content for r in rows}
+
+
+def test_all_character_references_are_resolved_once(spark):
+    found = contents(spark, "<title>&copy;&#10;&Eacute;t&eacute;</title><p>&copy; 2024 &middot; &euro;5 &#8211; &#x1F600; &hellip;"
+                            "<p>&amp;lt; &amp;copy; &#38;amp; &l<b>t; AT&T &unknown; a&nbsp;b&#160;c&#10;d</p>&#" + "9" * 5000 + ";")
+    assert found["metadata"].startswith("title: © Été\r\n")
+    assert found["conversion"] == "© 2024 · €5 – 😀 …\n&lt; &copy; &amp; &lt; AT&T &unknown; a b c d\n\ufffd"
+
+
 def test_written_files_hold_one_compressed_record_each(spark, tmp_path):
     records = derive_records(responses(spark))
     files = write_warc(records, f"file://{tmp_path}/out").collect()
