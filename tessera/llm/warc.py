@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from tessera.llm.storage import WholeFile
 
-_UNSEEN = r"(?is)<(script|style|noscript|template|head)\b[^>]*+>.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+# A head ends where the body's first text or element stands, whether or not it has an end tag.  So only those of its
+# elements that hold text are taken out, each by itself.
+_UNSEEN = r"(?is)<(script|style|noscript|template|title)(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
 _BREAKS = (r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|blockquote|pre|hr|title)"
            r"\b[^>]*+>")
 _TAGS = r"<[/!?a-zA-Z][^>]*+>"

@@ -51,6 +51,13 @@ def test_all_character_references_are_resolved_once(spark):
     assert found["conversion"] == "© 2024 · €5 – 😀 …\n&lt; &copy; &amp; &lt; AT&T &unknown; a b c d\n\ufffd"
 
 
+def test_a_head_without_end_tag_keeps_the_body(spark):
+    for page in ("<html><head><title>T</title><body><p>Whole text</p>", "<head><meta name='a'><title>T</title><p>Whole text",
+                 "<head><style>p {}</style><title>T</title></head><title-bar>Whole text</title-bar>"):
+        found = contents(spark, page)
+        assert found["conversion"] == "Whole text" and found["metadata"].startswith("title: T\r\n")
+
+
 def test_written_files_hold_one_compressed_record_each(spark, tmp_path):
     records = derive_records(responses(spark))
     files = write_warc(records, f"file://{tmp_path}/out").collect()
