@@ -34,10 +34,17 @@ ACCESS_KEY = r"A(?<![0-9A-Za-z]A)[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])"
 PASSWORD = r"[Pp](?<![0-9A-Za-z][Pp])(?i:assword|asswd|wd)=[0-9A-Za-z+/_-]{6,}+"
 IP = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
+# Day or month first, with one kind of separator; 1.2.2000.4 and 3/1/2/2000 are no dates, a range holds two.
+DAY_OR_MONTH_FIRST = "|".join(
+    rf"\d{{1,2}}(?<!\d\d\d|\d{s}\d{{1,2}}){s}\d{{1,2}}{s}\d{{4}}(?!\d|{s}\d)" for s in (r"\.", "/", "-"))
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
-PHONE = r"(?:(?<![\w+])\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<![\w.-])\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)"
-ANY = "|".join((EMAIL, SECRET, ACCESS_KEY, PASSWORD, IP, DATE, SSN, CARD, PHONE))
+# After a plus sign digits may be grouped in any way: ten after country code 1, up to 15 in all after others.
+_GAP = r"(?:[ ./-]?\(|\)[ ./-]?|[ ./-])?"
+INTERNATIONAL = rf"\+(?<![\w+]\+)(?:1(?:{_GAP}\d){{10}}|[1-9](?:{_GAP}\d){{7,14}})(?!\d)"
+PHONE = r"(?:(?<![\w.-])1[ .-](?:\(\d{3}\)|\d{3})|\(\d{2,4}\)|(?<![\w.-])\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)"
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d\D?\d\D?\d)"
+ANY = "|".join((EMAIL, SECRET, ACCESS_KEY, PASSWORD, IP, DATE, DAY_OR_MONTH_FIRST, SSN, CARD, INTERNATIONAL, PHONE))
 
 
 def _draw(key: str, kind: Column, step: Column, value: Column) -> Column:
@@ -91,6 +98,54 @@ def _luhn_sum(digits: Column, doubled_from_end: int) -> Column:
                        F.lit(0), lambda a, b: a + b)
 
 
+def _days(date: Column, pattern: str = "yyyy-MM-dd") -> Column:
+    """Days from 1900-01-01 to a written date; NULL if there is no such date."""
+    return F.datediff(F.try_to_date(date, pattern), F.lit("1900-01-01").cast("date"))
+
+
+def _date(day: Column) -> Column:
+    return F.date_add(F.lit("1900-01-01").cast("date"), day)
+
+
+def _permute_day(key: str, day: Column) -> Column:
+    a, b = DATE_SPAN
+    span = F.floor(day / (a * b)).cast("int")
+    within = day - span * (a * b)
+    moved = feistel(key, F.concat(F.lit("date"), span.cast("string")), F.floor(within / b), within % b, F.lit(a), F.lit(b))
+    return (span * (a * b) + moved["l"] * b + moved["r"]).cast("int")
+
+
+def _day_or_month_first(value: Column, key: str) -> Column:
+    """The pseudonym of a date that ends with its year; NULL if there is no such date.
+
+    With slashes the month is read first, with dots and hyphens the day; where that
+    gives no date, the other way round.  Dates read the other way have a day after
+    the twelfth.  They are permuted until they have one again, so that they are
+    read the same way and never meet the pseudonym of another date.
+    """
+    parts = F.split(value, "[./-]")
+    written = F.concat_ws("-", parts)
+    slashes = F.contains(value, F.lit("/"))
+    month_first, day_first = _days(written, "M-d-yyyy"), _days(written, "d-M-yyyy")
+    usual = F.when(slashes, month_first).otherwise(day_first)
+    start = F.struct(F.coalesce(usual, month_first, day_first).alias("day"), usual.isNull().alias("other"))
+
+    def moved(s: Column) -> Column:
+        walk = lambda day, i: F.when(day.isNull() | (i > 0) & (~s["other"] | (F.dayofmonth(_date(day)) > 12)), day).otherwise(
+            _permute_day(key, day))
+        return F.struct(_date(F.aggregate(F.sequence(F.lit(0), F.lit(63)), s["day"], walk)).alias("date"),
+                        (slashes != s["other"]).alias("month_first"))
+
+    def write(s: Column) -> Column:
+        form = lambda month, day: F.when(s["month_first"], F.date_format(s["date"], f"{month}-{day}-yyyy")).otherwise(
+            F.date_format(s["date"], f"{day}-{month}-yyyy"))
+        padded = (F.length(parts[0]) == 2) & (F.length(parts[1]) == 2)
+        return F.replace(F.when(padded, form("MM", "dd")).otherwise(form("M", "d")), F.lit("-"),
+                         F.substring(value, F.length(parts[0]) + 1, F.lit(1)))
+
+    return F.element_at(F.transform(F.transform(F.array(start), moved), write), 1)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value found by the patterns above, or the value itself if it is not valid."""
     digits = _digits(value)
@@ -105,13 +160,7 @@ def pseudonym(value: Column, key: str) -> Column:
     ip = F.element_at(F.transform(F.array(halves), lambda s: F.concat_ws(
         ".", *[(F.shiftright(s[half], shift) % 256).cast("string") for half in ("l", "r") for shift in (8, 0)])), 1)
 
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))
-    a, b = DATE_SPAN
-    span = F.floor(day / (a * b)).cast("int")
-    within = day - span * (a * b)
-    moved = feistel(key, F.concat(F.lit("date"), span.cast("string")), F.floor(within / b), within % b, F.lit(a), F.lit(b))
-    date = F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), (
-        span * (a * b) + moved["l"] * b + moved["r"]).cast("int")), "yyyy-MM-dd")
+    date = F.date_format(_date(_permute_day(key, _days(value))), "yyyy-MM-dd")
 
     local = F.substring_index(value, "@", 1)
     digest = lambda kind, v: F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), F.lower(v), F.lit(key)), 256)
@@ -126,8 +175,9 @@ def pseudonym(value: Column, key: str) -> Column:
     hidden = digest("password", F.hex(word))  # passwords that differ in case are different
     password = F.concat(F.substring_index(value, "=", 1), F.lit("="), F.rpad(hidden, F.length(word), hidden))
 
-    # A telephone number keeps its country code: only the last ten digits, or all if fewer, are permuted.
-    tail = F.least(F.length(digits), F.lit(10))
+    # A telephone number keeps its country code; without a plus sign, the last ten digits or all if fewer are permuted.
+    country = F.length(_digits(F.regexp_extract(value, COUNTRY_CODE, 0)))
+    tail = F.when(country > 0, F.length(digits) - country).otherwise(F.least(F.length(digits), F.lit(10)))
     phone = F.concat(F.substring(digits, F.lit(1), F.length(digits) - tail),
                      permute_digits(key, "phone", F.substring(digits, F.length(digits) - tail + 1, tail)))
     valid_ssn = ~value.rlike(r"^(000|666|9)|-00-|-0000$")
@@ -138,10 +188,11 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(matches(SECRET) & value.rlike("[A-Fa-f]"), F.substring(digest("secret", value), F.lit(1), F.length(value)))
             .when(matches(IP), F.when(F.forall(octets, lambda o: o <= 255), ip).otherwise(value))
             .when(matches(DATE), F.coalesce(date, value))
+            .when(matches(DAY_OR_MONTH_FIRST), F.coalesce(_day_or_month_first(value, key), value))
             .when(matches(SSN), F.when(valid_ssn, _with_digits(value, permute_digits(key, "ssn", digits))).otherwise(value))
             .when(F.length(digits).between(13, 19) & ~value.rlike(r"[+(]"), F.when(
                 _luhn_sum(digits, 1) % 10 == 0, _with_digits(value, card)).otherwise(value))
-            .when(F.length(digits).between(9, 15), _with_digits(value, phone))
+            .when(F.length(digits).between(8, 15), _with_digits(value, phone))
             .otherwise(value))
 
 
