@@ -1,13 +1,15 @@
-"""Token ids of whole texts from a tokenizer file, remembered word by word.
+"""Token ids of whole texts from a tokenizer file, remembered word by word where its rules allow.
 
-The tokenizer drops white space and treats every white-space separated word on
-its own, so a text's ids are its words' ids end to end.  Each task remembers the
-ids of the words it has met in a hash table of NumPy arrays and calls the
-tokenizer only for new ones, many times faster than encoding every text in full.
+The default tokenizer drops white space and treats every white-space separated
+word on its own, so a text's ids are its words' ids end to end.  Each task
+remembers the ids of the words it has met in a hash table of NumPy arrays and
+calls the tokenizer only for new ones, many times faster than encoding every text
+in full.  Texts are encoded in full for tokenizers with any other rules.
 """
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
@@ -36,6 +38,24 @@ _ODD_PAIRS = ((0xC3, 0x97), (0xC3, 0xB7), (0xC4, 0xB0), (0x3C, 0x7C))
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTE_LETTERS = dict(zip([b for b in range(256) if b not in _PRINTABLE], range(256, 512)))
 
+# The rules that encoding word by word is written for.
+_WORD_RULES = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}}
+
+
+def _word_by_word(definition: str) -> bool:
+    """Whether a text's ids are its words' ids by the rules above, and special tokens are written as expected."""
+    rules = json.loads(definition)
+    return all(rules.get(part) == rule for part, rule in _WORD_RULES.items()) and rules["model"]["type"] == "BPE" and all(
+        token["content"].startswith("<|") and token["content"] == "".join(token["content"].lower().split())
+        and not (token["lstrip"] or token["rstrip"] or token["single_word"] or token["normalized"])
+        for token in rules.get("added_tokens") or [])
+
 
 def default_tokenizer() -> str:
     """The word tokenizer in the folder named by TOKENIZER_DIR."""
@@ -61,6 +81,10 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = plain_text
+        # A file may ask for cut or padded texts; here every text has all its ids and no others.
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.word_by_word = _word_by_word(definition)
         self._empty()
 
     def _empty(self) -> None:
@@ -116,6 +140,11 @@ class WordTokenizer:
 
     def encode(self, texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a batch of texts end to end, and where each text's ids begin (one more entry than texts)."""
+        if not self.word_by_word:
+            ids = [self._whole(texts.data[a:b].tobytes().decode())
+                   for a, b in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist())]
+            return (np.concatenate([np.zeros(0, np.uint32), *ids]),
+                    np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int64))
         if b"<|" not in texts.data.tobytes():  # special tokens are written in one case only
             texts = texts.lowered()
         if self.used > POOL_IDS:

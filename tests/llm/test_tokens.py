@@ -25,10 +25,10 @@ def plain():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-def ids_of(texts):
+def ids_of(texts, path=None):
     out = []
     for _, _, batch in pieces(pa.array(texts, pa.string())):
-        ids, bounds = word_tokenizer(read_definition()).encode(batch)
+        ids, bounds = word_tokenizer(read_definition(path)).encode(batch)
         out += [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
     return out
 
@@ -38,6 +38,18 @@ def test_ids_of_odd_texts(plain):
     assert ids_of(texts) == [plain(t) for t in texts]
 
 
+def test_ids_from_a_tokenizer_with_other_rules(tmp_path):
+    texts = odd_texts() + ["Two  Spaces and CAPITALS\n", "<|endoftext|> in a text"]
+    path = os.path.join(os.path.dirname(default_tokenizer()), "byte_bpe_50k.json")
+    other = Tokenizer.from_file(path)
+    want = [other.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert ids_of(texts, path) == want
+    other.enable_truncation(3)
+    other.save(str(tmp_path / "cut.json"))
+    assert ids_of(texts, str(tmp_path / "cut.json")) == want
+    assert word_tokenizer(read_definition()).word_by_word
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(max_size=30), max_size=4))
 def test_ids_of_any_text(texts):
