@@ -5,15 +5,15 @@ whole documents as little-endian unsigned 32-bit integers.  A last, skippable
 frame holds the seek table, so any zstandard tool can still decompress the file:
 
 * per frame: compressed bytes, decompressed bytes, CRC-32 of the decompressed bytes, documents in it
-* per document: its id (64 bits) and its number of token ids
+* per document: its id (64 bits), its number of token ids, and whether its id is missing (NULL)
 * footer: number of frames, number of documents, magic number
 
 A reader fetches the footer and the table, then only the frames that hold the
 documents it wants, and checks each frame's CRC-32.
 
 ``write_token_files`` writes documents in ascending order of their ids, one file
-per range of ids.  Documents with equal ids stand next to each other; a NULL id
-is not allowed.  NULL and empty texts become documents with the end id alone.
+per range of ids.  Documents with equal ids stand next to each other; those with
+a NULL id come first.  NULL and empty texts become documents with the end id alone.
 """
 
 from __future__ import annotations
@@ -35,10 +35,10 @@ from tessera.sources.tables import read_table
 
 FRAME_BYTES = 1 << 20
 SKIPPABLE = 0x184D2A5E
-MAGIC = 0x544B4652
+MAGIC = 0x544B4653
 _FOOTER = struct.Struct("<III")
 _FRAMES = np.dtype([("compressed", "<u4"), ("plain", "<u4"), ("crc", "<u4"), ("documents", "<u4")])
-_DOCUMENTS = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4")])
+_DOCUMENTS = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("missing", "?")])
 
 
 class FrameWriter:
@@ -51,8 +51,8 @@ class FrameWriter:
         self.compressor = zstandard.ZstdCompressor(level=level)
         self.frames, self.documents, self.waiting, self.size = [], [], [], 0
 
-    def add(self, doc_id: int, ids: np.ndarray) -> None:
-        self.documents.append((doc_id, len(ids)))
+    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
+        self.documents.append((0 if doc_id is None else doc_id, len(ids), doc_id is None))
         self.waiting.append(ids.astype("<u4", copy=False))
         self.size += 4 * len(ids)
         if self.size >= self.frame_bytes:
@@ -72,7 +72,7 @@ class FrameWriter:
         table = np.array(self.frames, _FRAMES).tobytes() + np.array(self.documents, _DOCUMENTS).tobytes()
         table += _FOOTER.pack(len(self.frames), len(self.documents), MAGIC)
         self.stream.write(struct.pack("<II", SKIPPABLE, len(table)) + table)
-        return sum(n for _, n in self.documents)
+        return sum(n for _, n, _ in self.documents)
 
 
 class FrameReader:
@@ -104,15 +104,21 @@ class FrameReader:
             raise ValueError(f"frame {k} of {self.uri} is damaged")
         return np.frombuffer(raw, "<u4")
 
-    def read(self, wanted: set[int] | None = None):
-        """Yield (document id, ids) for the wanted documents, or all; other frames are not fetched."""
+    def read(self, wanted: set[int | None] | None = None):
+        """Yield (document id, ids) for the wanted documents, or all; other frames are not fetched.
+
+        The id is None for documents without one.
+        """
         for k in range(len(self.frames)):
             documents = self.documents[self.first[k]:self.first[k + 1]]
-            if wanted is not None and not wanted.intersection(documents["doc_id"].tolist()):
+            doc_ids = documents["doc_id"].tolist()
+            for i in np.flatnonzero(documents["missing"]).tolist():
+                doc_ids[i] = None
+            if wanted is not None and not wanted.intersection(doc_ids):
                 continue
             ids = self.frame(k)
             ends = np.cumsum(documents["n_tokens"], dtype=np.int64)
-            for doc_id, n, end in zip(documents["doc_id"].tolist(), documents["n_tokens"].tolist(), ends.tolist()):
+            for doc_id, n, end in zip(doc_ids, documents["n_tokens"].tolist(), ends.tolist()):
                 if wanted is None or doc_id in wanted:
                     yield doc_id, ids[end - n:end]
 
@@ -183,7 +189,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def read_documents(spark: SparkSession, folder: str, doc_ids: list[int]) -> DataFrame:
+def read_documents(spark: SparkSession, folder: str, doc_ids: list[int | None]) -> DataFrame:
     """The token ids of some documents: doc_id, ids.  Only the frames that hold them are decompressed."""
     wanted = set(doc_ids)
 
@@ -192,7 +198,7 @@ def read_documents(spark: SparkSession, folder: str, doc_ids: list[int]) -> Data
             for path in batch.column(0).to_pylist():
                 for doc_id, ids in FrameReader(path).read(wanted):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([doc_id]), pa.array([ids.astype(np.int64)], pa.list_(pa.int64()))], ["doc_id", "ids"])
+                        [pa.array([doc_id], pa.int64()), pa.array([ids.astype(np.int64)], pa.list_(pa.int64()))], ["doc_id", "ids"])
 
     return spark.read.parquet(f"{folder}/manifest").select("path").mapInArrow(read, "doc_id long, ids array<long>")
 

@@ -71,6 +71,16 @@ def test_token_files_round_trip(spark, tmp_path, plain):
     assert wanted == {i: plain(texts[i]) + [2] for i in (0, 5, 11)}
 
 
+def test_token_files_hold_documents_without_id(spark, tmp_path, plain):
+    docs = spark.createDataFrame([(0, "zero"), (None, "river stone"), (-5, "below"), (None, None)], "doc_id long, text string")
+    folder = f"file://{tmp_path}/files"
+    rows = sorted(read_token_files(write_token_files(docs, folder, end_id=2)).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in rows] == [None, None, -5, 0]
+    found = [(r.doc_id, r.ids) for r in read_documents(spark, folder, [None]).collect()]
+    assert sorted(found, key=lambda f: len(f[1])) == [(None, [2]), (None, plain("river stone") + [2])]
+    assert [r.ids for r in read_documents(spark, folder, [0]).collect()] == [plain("zero") + [2]]
+
+
 def test_token_files_of_an_empty_table(spark, tmp_path):
     files = write_token_files(odd_documents(spark).limit(0), f"file://{tmp_path}/none", end_id=2)
     assert read_token_files(files).count() == 0
