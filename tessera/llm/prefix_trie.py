@@ -37,7 +37,7 @@ from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 ROOT = bytes(16)
-PART_ROWS = 50_000
+PART_ROWS = 2_000
 FAMILY = 5
 MOST_SHARED = 8
 BATCH = 10_000
