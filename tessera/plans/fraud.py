@@ -28,6 +28,7 @@ from tessera.operators.metrics import (class_balance, classification_report, con
                                        ranking_metrics)
 from tessera.operators.ordering import bucket_count, global_positions
 from tessera.operators.sampling import smote, stratified_split
+from tessera.operators.timejoins import join_within
 from tessera.session import cut_lineage, run_folder, shared_dir
 from tessera.sources.tables import path_exists, read_table, table_version
 
@@ -36,6 +37,7 @@ THRESHOLD = 0.5
 VELOCITY_SECONDS = 3600
 VELOCITY_COUNT = 5
 MAX_KMH = 900.0
+AS_OF = "2024-07-01 00:00:00"
 
 
 def _tx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,6 +260,37 @@ def impossible_travel(tx: DataFrame, max_kmh: float = MAX_KMH) -> DataFrame:
                          (speed > max_kmh).alias("flagged"))
 
 
+def travel_between(tx: DataFrame, others: DataFrame, max_kmh: float = MAX_KMH, hours: int = 24) -> DataFrame:
+    """Transactions of one user in two feeds, up to ``hours`` apart, that lie too far from each other for that time."""
+    def located(feed: DataFrame) -> DataFrame:
+        finite = [F.abs(F.col(c)) < float("inf") for c in ("latitude", "longitude")]
+        return feed.where(finite[0] & finite[1]).select(
+            "arrival_seq", "user_id", "latitude", "longitude", micros(F.col("timestamp")).alias("us"))
+
+    a, b = F.col("left"), F.col("right")
+    pairs = join_within(located(tx), located(others), "user_id", "us", hours * 3_600_000_000).select(
+        a["arrival_seq"].alias("card_arrival_seq"), b["arrival_seq"].alias("partner_arrival_seq"), a["user_id"].alias("user_id"),
+        (F.abs(a["us"] - b["us"]) / F.lit(3.6e9)).alias("hours"),
+        haversine_km(a["latitude"], a["longitude"], b["latitude"], b["longitude"]).alias("distance_km"))
+    speed = F.when(F.col("hours") > 0, F.col("distance_km") / F.col("hours")).when(
+        F.col("distance_km") > 0, F.lit(float("inf"))).otherwise(F.lit(0.0))
+    return pairs.withColumn("speed_kmh", speed).where(F.col("speed_kmh") > max_kmh)
+
+
+def spend_profile(tx: DataFrame, as_of: str = AS_OF, half_life_days: float = 30.0) -> DataFrame:
+    """Each user's spending before ``as_of``; a transaction's weight halves with every ``half_life_days`` of its age.
+
+    Messages that agree in all but ``arrival_seq`` are one transaction.
+    """
+    end = F.lit(as_of).cast("timestamp_ntz")
+    used = tx.where((F.col("timestamp") < end) & (F.abs(F.col("amount")) < float("inf"))).drop("arrival_seq").distinct()
+    age = (micros(end) - micros(F.col("timestamp"))) / F.lit(half_life_days * 86_400_000_000)
+    weighed = used.select("user_id", "amount", F.pow(F.lit(0.5), age).alias("weight"))
+    spend = F.sum(F.col("weight") * F.col("amount"))
+    return weighed.groupBy("user_id").agg(F.count(F.lit(1)).alias("transactions"), spend.alias("weighted_spend"),
+                                          (spend / F.sum("weight")).alias("typical_amount"))
+
+
 def recent_predictions(predictions: DataFrame, buffer: int = 100, k: int = 10) -> DataFrame:
     """Of the last ``buffer`` arrivals, the ``k`` with the newest transaction time."""
     last = predictions.orderBy(F.col("arrival_seq").desc()).limit(buffer)
@@ -394,3 +427,12 @@ def recent_predictions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_score_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_score_metrics(rule_predictions(_tx(spark, tables_dir)))
+
+
+def cross_feed_impossible_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card and partner transactions of one user, within a day, that no traveller could both have made."""
+    return travel_between(_tx(spark, tables_dir), read_table(spark, tables_dir, "partner_transactions"))
+
+
+def user_spend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spend_profile(_tx(spark, tables_dir))
