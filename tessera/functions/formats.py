@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tessera.functions.queries import readable_bytes
 
 # Verdict labels shown for flagged and passed transactions.
-FRAUD_LABEL = "\U0001F6A8 FRAUD"
-LEGIT_LABEL = "✅ LEGIT"
+FRAUD_LABEL = "suspected fraud"
+LEGIT_LABEL = "no finding"
 
 
 def money_text(amount: Column) -> Column:

@@ -9,13 +9,15 @@ vendor therefore never lands whole in one task.
 from __future__ import annotations
 
 import os
+import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.session import cut_lineage, run_folder
-from tessera.sources.feeds import (CONTRACT_COLUMNS, CURATED_SCHEMA, FEED_CONTRACT, feed_rows, read_csv,
+from tessera.sources.feeds import (CONTRACT_COLUMNS, CONTRACT_TYPES, CURATED_SCHEMA, FEED_CONTRACT, feed_rows, read_csv,
                                    write_csv, write_quality_reports)
 from tessera.sources.tables import read_table
 
@@ -122,35 +124,39 @@ def contract_columns(rows: DataFrame, contract: list[tuple[str, str, bool]] = FE
         (F.array_compact(F.array(*mismatch)) if mismatch else F.array().cast("array<string>")).alias("type_mismatches"))
 
 
-def enforce_contract_rules(raw: DataFrame, as_of: str = AS_OF, sla_hours: float = FRESHNESS_SLA_HOURS) -> DataFrame:
-    """not_null on the required fields, spend >= 0, and freshness from the date in each feed's file name."""
+# What the common feed contract demands beyond its columns: fields without NULL, and least values.
+FEED_RULES = [("not_null", "campaign_id", None), ("not_null", "impressions", None), ("not_null", "spend", None),
+              ("min_value", "spend", 0)]
+
+
+def enforce_contract_rules(raw: DataFrame, as_of: str = AS_OF, sla_hours: float = FRESHNESS_SLA_HOURS,
+                           rules: list[tuple[str, str, float | None]] = FEED_RULES) -> DataFrame:
+    """Rows per vendor that break each of a contract's rules, and freshness from the date in each feed's file name.
+
+    A rule is (kind, field, value) with the kind ``not_null`` or ``min_value``,
+    which NULLs do not break.
+    """
     feed_ts = F.try_to_timestamp(F.regexp_extract(F.col("source_file"), r"(\d{4}-\d{2}-\d{2})", 1),
                                  F.lit("yyyy-MM-dd"))
     rows = feed_rows(raw.withColumn("feed_ts", feed_ts), keep=["feed_ts"])
-    agg = rows.groupBy("vendor").agg(
-        F.count_if(F.col("campaign_id").isNull()).alias("nn_campaign_id"),
-        F.count_if(F.col("impressions").isNull()).alias("nn_impressions"),
-        F.count_if(F.col("spend").isNull()).alias("nn_spend"),
-        F.count_if(F.col("spend") < 0).alias("min_spend"),
-        F.max("feed_ts").alias("newest"))
+    broken = {f"{kind}:{field}": F.col(field).isNull() if kind == "not_null" else F.col(field) < value
+              for kind, field, value in rules}
+    agg = rows.groupBy("vendor").agg(*[F.count_if(condition).alias(name) for name, condition in broken.items()],
+                                     F.max("feed_ts").alias("newest"))
     age = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros(F.col("newest"))) / F.lit(3.6e9)
 
     def rule(name, observed, passed):
         return F.struct(F.lit(name).alias("rule"), observed.cast("double").alias("observed"),
                         F.coalesce(passed, F.lit(False)).alias("passed"))
     return agg.select("vendor", F.explode(F.array(
-        rule("not_null:campaign_id", F.col("nn_campaign_id"), F.col("nn_campaign_id") == 0),
-        rule("not_null:impressions", F.col("nn_impressions"), F.col("nn_impressions") == 0),
-        rule("not_null:spend", F.col("nn_spend"), F.col("nn_spend") == 0),
-        rule("min_value:spend", F.col("min_spend"), F.col("min_spend") == 0),
-        rule("freshness", age, age <= sla_hours))).alias("r")).select("vendor", "r.*")
+        *[rule(name, F.col(name), F.col(name) == 0) for name in broken], rule("freshness", age, age <= sla_hours)))
+        .alias("r")).select("vendor", "r.*")
 
 
-def conform_to_contract(rows: DataFrame) -> DataFrame:
-    """``vendor`` then the contract columns that exist, in contract order; absent ones become NULL."""
-    types = {f.name: f.dataType for f in CURATED_SCHEMA.fields}
-    return rows.select("vendor", *[F.col(c) if c in rows.columns else F.lit(None).cast(types[c]).alias(c)
-                                   for c in CONTRACT_COLUMNS])
+def conform_to_contract(rows: DataFrame, contract: list[tuple[str, str, bool]] = FEED_CONTRACT) -> DataFrame:
+    """``vendor`` then the columns of ``contract`` (name, type, required) in its order; absent ones become NULL."""
+    return rows.select("vendor", *[F.col(name) if name in rows.columns else F.lit(None).cast(CONTRACT_TYPES[kind]).alias(name)
+                                   for name, kind, _ in contract])
 
 
 def filter_valid_campaigns(rows: DataFrame) -> DataFrame:
@@ -225,32 +231,34 @@ def revenue_by_campaign(metrics: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- read-only SQL over the metrics table
 
-_NOT_QUERIES = ("Command", "ParsedStatement", "CompoundPlanStatement")
-
-
-def check_read_only(spark: SparkSession, sql: str) -> None:
-    """Raise ValueError unless Spark's parser reads ``sql`` as one query without commands or writes."""
-    session = spark._jsparkSession
-    try:
-        todo = [session.sessionState().sqlParser().parsePlan(sql)]
-    except Exception as error:
-        raise ValueError(f"not a single SQL query: {error}") from error
-    kinds = [session.getClass().getClassLoader().loadClass(f"org.apache.spark.sql.catalyst.plans.logical.{name}")
-             for name in _NOT_QUERIES]
-    while todo:
-        plan = todo.pop()
-        if any(kind.isInstance(plan) for kind in kinds):
-            raise ValueError(f"only queries are allowed, not {plan.nodeName()}")
-        children = plan.children()
-        todo += [children.apply(i) for i in range(children.size())]
+# Functions that run any method of a Java class; refused wherever their names stand.
+UNSAFE_FUNCTIONS = re.compile("reflect|java_method", re.IGNORECASE)
 
 
 def run_query(spark: SparkSession, sql: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Run analyst SQL after the read-only check, with ``tables`` registered as views."""
-    check_read_only(spark, sql)
+    """Run analyst SQL over ``tables``, which are registered as views; raises ValueError for anything but reading them.
+
+    The text runs as a subquery, which Spark's grammar allows for queries only.
+    The files that it would read must be those of the tables.
+    """
+    if UNSAFE_FUNCTIONS.search(sql):
+        raise ValueError("functions that run Java methods are not allowed")
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    allowed = {file for df in tables.values() for file in df.inputFiles()}
+    setting = "spark.sql.runSQLOnFiles"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = spark.sql(f"SELECT * FROM (\n{sql}\n)")
+        others = set(found.inputFiles()) - allowed
+    except AnalysisException as error:
+        raise ValueError(f"not a query over {', '.join(tables)}: {error}") from error
+    finally:
+        spark.conf.set(setting, before)
+    if others:
+        raise ValueError(f"the query reads more than {', '.join(tables)}")
+    return found
 
 
 # ---------------------------------------------------------------- jobs over a tables folder

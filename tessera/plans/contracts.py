@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
+import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.plans.campaigns import conform_to_contract, unify_feeds
 from tessera.session import cut_lineage
-from tessera.sources.feeds import write_quality_reports
+from tessera.sources.feeds import CURATED_SCHEMA, contract_schema, read_json_feeds, write_quality_reports
 
 log = logging.getLogger(__name__)
 
-CONTRACT_SCHEMA = "vendor string, fields array<struct<name: string, type: string, required: boolean>>"
+CONTRACT_SCHEMA = ("vendor string, fields array<struct<name: string, type: string, required: boolean>>, "
+                   "rules array<struct<rule: string, field: string, value: double>>")
 # JSON types that satisfy a declared type; a float takes any number.
 INTEGRAL = "^(TINYINT|SMALLINT|INT|BIGINT)$"
 FITS = {"string": "^STRING$", "integer": INTEGRAL, "float": r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$",
@@ -20,8 +23,11 @@ FITS = {"string": "^STRING$", "integer": INTEGRAL, "float": r"^(TINYINT|SMALLINT
 
 
 def read_contracts(spark: SparkSession, folder: str) -> DataFrame:
-    """One JSON document per vendor: its name and the declared fields with type and required flag."""
-    return spark.read.schema(CONTRACT_SCHEMA).option("multiLine", True).json(folder).select("vendor", "fields")
+    """One JSON document per vendor: its name, the declared fields with type and required flag, and its rules.
+
+    The rule ``not_null`` requires a field, ``min_value`` sets its least value.
+    """
+    return spark.read.schema(CONTRACT_SCHEMA).option("multiLine", True).json(folder).select("vendor", "fields", "rules")
 
 
 def read_feed_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +74,37 @@ def audit_vendor_contracts(spark: SparkSession, feeds: str, contracts: str, repo
     report = cut_lineage(audit_feeds(read_feed_records(spark, feeds), read_contracts(spark, contracts)))
     write_quality_reports(report, reports)
     return report
+
+
+def broken_rule(contract: Row) -> Column:
+    """The first of a contract's demands that a record breaks, as ``kind:field``; NULL if it keeps them all."""
+    required = [f.name for f in contract.fields if f.required] + [
+        r.field for r in contract.rules or [] if r.rule == "not_null"]
+    least = [F.when(F.col(r.field) < r.value, F.lit(f"min_value:{r.field}")) for r in contract.rules or [] if r.rule == "min_value"]
+    return F.coalesce(*[F.when(F.col(name).isNull(), F.lit(f"not_null:{name}")) for name in dict.fromkeys(required)], *least,
+                      F.lit(None).cast("string"))
+
+
+def load_vendor_feeds(spark: SparkSession, feeds: str, contracts: str, table: str) -> DataFrame:
+    """Read each vendor's JSON Lines under its own contract and write the accepted records as one table.
+
+    ``feeds`` holds a folder ``vendor=<name>`` per vendor.  Feeds without a
+    contract are not read.  Fields that a contract does not declare are left out,
+    and columns that a vendor lacks are NULL.  Rejected records go to
+    ``<table>_rejects`` with the rule they break, and ``<table>_loads`` reports
+    how many of each vendor's records were accepted and rejected.
+    """
+    delivered = []
+    for contract in read_contracts(spark, contracts).collect():
+        declared = [(f.name, f.type, f.required) for f in contract.fields]
+        feed = read_json_feeds(spark, os.path.join(feeds, f"vendor={contract.vendor}"), "*", False, contract_schema(declared))
+        rows = conform_to_contract(feed.withColumn("vendor", F.lit(contract.vendor)), declared)
+        delivered.append(rows.withColumn("broken_rule", broken_rule(contract)))
+    records = cut_lineage(unify_feeds([spark.createDataFrame([], CURATED_SCHEMA).withColumn(
+        "broken_rule", F.lit(None).cast("string")), *delivered]))
+    accepted = records.where("broken_rule is null").drop("broken_rule")
+    accepted.write.mode("overwrite").parquet(table)
+    records.where("broken_rule is not null").write.mode("overwrite").parquet(f"{table}_rejects")
+    records.groupBy("vendor").agg(F.count_if(F.col("broken_rule").isNull()).alias("accepted"),
+                                  F.count("broken_rule").alias("rejected")).coalesce(1).write.mode("overwrite").json(f"{table}_loads")
+    return spark.read.schema(accepted.schema).parquet(table)

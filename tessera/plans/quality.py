@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tessera.operators import quality as q
 from tessera.operators.upsert import upsert_partitions
 from tessera.session import cut_lineage, run_folder
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, replace_partition
 
 AS_OF = "2024-07-01 00:00:00"
 AS_OF_DATE = date(2024, 7, 1)
@@ -167,11 +167,9 @@ def failing_rows(table: str, checks: list[dict], tables: dict[str, DataFrame]) -
 
 def quarantine(failing: DataFrame, errors_path: str, run_id: str) -> DataFrame:
     """Write the failing rows to the errors table, replacing this run's partition; the source is untouched."""
+    replace_partition(failing, errors_path, "run_id", run_id)
     tagged = failing.withColumn("run_id", F.lit(run_id))
-    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(errors_path))
-    spark = failing.sparkSession
-    return spark.read.schema(tagged.schema).parquet(errors_path).filter(F.col("run_id") == run_id) \
+    return failing.sparkSession.read.schema(tagged.schema).parquet(errors_path).filter(F.col("run_id") == run_id) \
         .select(*tagged.columns)
 
 
@@ -454,7 +452,8 @@ def run_quality_suite(spark: SparkSession, tables: dict[str, DataFrame], suite:
     return stored
 
 
-def quality_suite_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_suite_run(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
+    """The declared suite over the raw tables; runs that share ``history_path`` are compared with each other's counts."""
     names = ["claim_headers", "claim_lines", "members", "providers", "account_events", "query_log"]
     tables = {n: _t(spark, tables_dir, n) for n in names}
-    return run_quality_suite(spark, tables, SUITE, run_folder(spark, "quality_suite"))
+    return run_quality_suite(spark, tables, SUITE, run_folder(spark, "quality_suite"), history_path=history_path)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.claims import month_start
 from tessera.operators.quality import schema_drift
-from tessera.session import run_folder
-from tessera.sources.tables import read_table
+from tessera.session import cut_lineage, run_folder
+from tessera.sources.tables import path_exists, read_table, replace_partition
 
 ROI_SCHEMA = ("month date, platform string, campaign string, spend double, revenue double, roi double, "
               "conversions bigint, cost_per_conversion double")
@@ -58,8 +58,15 @@ def publish_campaign_roi(metrics: DataFrame, path: str, first_month: date | None
     nulls = metrics.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in REQUIRED]).first().asDict()
     if any(nulls.values()):
         raise ValueError(f"campaign metrics hold NULLs: {nulls}")
-    (campaign_roi(metrics).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(path))
+    spark, roi = metrics.sparkSession, cut_lineage(campaign_roi(metrics))
+    if path_exists(spark, path):
+        # Months that the source no longer has stay in the table without rows.
+        published = spark.read.schema(ROI_SCHEMA).parquet(path).select("month").distinct()
+        if first_month is not None:
+            published = published.filter(F.col("month") >= F.lit(first_month.replace(day=1)))
+        for row in published.join(roi, "month", "left_anti").collect():
+            replace_partition(roi.limit(0), path, "month", row["month"])
+    roi.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
 
 
 def campaign_roi_publish(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

@@ -28,14 +28,16 @@ FEED_CONTRACT = [
 ]
 CONTRACT_COLUMNS = [name for name, _, _ in FEED_CONTRACT]
 
-FEED_SCHEMA = T.StructType([
-    T.StructField("campaign_id", T.StringType()),
-    T.StructField("product", T.StringType()),
-    T.StructField("impressions", T.LongType()),
-    T.StructField("clicks", T.LongType()),
-    T.StructField("spend", T.DoubleType()),
-    T.StructField("conversions", T.LongType()),
-])
+# The Spark type of each declared type.
+CONTRACT_TYPES = {"string": T.StringType(), "integer": T.LongType(), "float": T.DoubleType(), "boolean": T.BooleanType()}
+
+
+def contract_schema(contract: list[tuple[str, str, bool]]) -> T.StructType:
+    """The columns that a contract declares."""
+    return T.StructType([T.StructField(name, CONTRACT_TYPES[kind]) for name, kind, _ in contract])
+
+
+FEED_SCHEMA = contract_schema(FEED_CONTRACT)
 
 # Quotes are doubled inside quoted values; white space belongs to a value.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}

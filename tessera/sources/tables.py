@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,15 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     return path
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: object, form: str = "parquet") -> None:
+    """Make ``df`` the whole content of the partition ``column=value`` of the table at ``path``.
+
+    A run that has no rows (any more) leaves an empty partition, where an
+    overwrite of the partitions found in ``df`` would keep the old rows.
+    """
+    df.drop(column).write.mode("overwrite").format(form).save(os.path.join(path, f"{column}={quote(str(value), safe='')}"))
+
+
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
     """Replace a stage as a temporary view, or as a stored table at ``path``.
 
