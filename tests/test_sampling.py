@@ -4,7 +4,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.sampling import nearest_neighbours, smote
+from tessera.operators import neighbours
+from tessera.operators.neighbours import nearest_neighbours
+from tessera.operators.sampling import smote
 
 
 def _brute(points, k):
@@ -17,14 +19,14 @@ def _brute(points, k):
 
 def test_nearest_neighbours_exact_against_brute_force(spark):
     rng = random.Random(3)
-    # clustered points, with exact duplicates, so windows must widen for some rows
+    # clustered points, with exact duplicates, so neighbours lie in several boxes
     pts = []
     for i in range(300):
         c = rng.choice([(0, 0), (50, 5), (51, -3)])
         pts.append((i, [c[0] + rng.gauss(0, 3), c[1] + rng.gauss(0, 40)]))
     pts += [(300, pts[0][1]), (301, pts[0][1])]
     df = spark.createDataFrame([(i, x[0], x[1]) for i, x in pts], "id long, a double, b double")
-    got = nearest_neighbours(df, "id", ["a", "b"], k=5, window=8).collect()
+    got = nearest_neighbours(df, "id", ["a", "b"], k=5, box_points=8).collect()
     want = _brute(pts, 5)
     assert len(got) == len(pts)
     for r in got:
@@ -52,13 +54,13 @@ def test_bucket_sizes_grow_with_rows():
     assert 2 ** hash_bits(10 ** 15) * ROWS_PER_BUCKET >= 10 ** 15
 
 
-@pytest.mark.parametrize("n, window", [(24, 8), (600, 256)])
-def test_neighbours_are_exact_at_every_number_of_blocks(spark, n, window):
+@pytest.mark.parametrize("n, box_points", [(24, 8), (600, 256)])
+def test_neighbours_are_exact_at_every_number_of_blocks(spark, n, box_points):
     rng = random.Random(n)
     pts = [(i, [rng.gauss(0, 5) for _ in range(9)]) for i in range(n)]
     names = [f"x{k}" for k in range(9)]
     df = spark.createDataFrame([(i, *x) for i, x in pts], "id long, " + ", ".join(f"{c} double" for c in names))
-    got = {r["id"]: r["neighbours"] for r in nearest_neighbours(df, "id", names, k=5, window=window).collect()}
+    got = {r["id"]: r["neighbours"] for r in nearest_neighbours(df, "id", names, k=5, box_points=box_points).collect()}
     assert {i: [round(math.dist(x, y), 9) for y in got[i]] for i, x in pts} == _brute(pts, 5)
 
 
@@ -67,3 +69,24 @@ def test_trailing_mean_keeps_its_digits_after_very_large_values(spark):
     rows = [(i, False, 1e18 if i <= 50 else 5.0) for i in range(1, 301)]
     out = running_score_metrics(spark.createDataFrame(rows, "arrival_seq long, is_fraud_predicted boolean, latency_ms double"))
     assert {r.avg_latency_ms for r in out.collect() if r.rows_so_far >= 150} == {5.0}
+
+
+def test_compared_pairs_grow_far_more_slowly_than_their_number(spark, monkeypatch):
+    searched, search = [], neighbours.search_boxes
+    monkeypatch.setattr(neighbours, "search_boxes", lambda boxed, queries, k: searched.append(queries.count()) or search(boxed, queries, k))
+    rng, compared = random.Random(5), {}
+    for n in (1000, 16000):
+        # Two thirds of the points are one and the same, and some lie very far away.
+        points = [(i, 1.0, 2.0) if i % 3 else (i, rng.lognormvariate(3, 2), rng.gauss(0, 50)) for i in range(n)]
+        searched.clear()
+        df = spark.createDataFrame(points, "id long, a double, b double")
+        assert nearest_neighbours(df, "id", ["a", "b"], box_points=64).count() == n
+        compared[n] = sum(searched) * 64
+    assert compared[16000] < 24 * compared[1000]
+
+
+def test_few_points(spark):
+    df = spark.createDataFrame([(1, 0.0), (2, 3.0), (3, 3.0)], "id long, a double")
+    assert {r.id: [x[0] for x in r.neighbours] for r in nearest_neighbours(df, "id", ["a"]).collect()} == {
+        1: [3.0, 3.0], 2: [3.0, 0.0], 3: [3.0, 0.0]}
+    assert nearest_neighbours(df.limit(0), "id", ["a"]).count() == 0
