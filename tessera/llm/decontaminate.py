@@ -6,9 +6,9 @@ documents, look them up, and compare the words of every hit with the benchmark's
 own, so an agreeing hash alone never counts.  A benchmark text of fewer words is
 one shorter window.
 
-Benchmarks larger than ``BLOCK_BYTES`` are taken in blocks: all documents pass
-one block, their marks are stored, and the next block adds to them, so what is
-broadcast at a time stays bounded however large the benchmark is.
+Benchmarks larger than ``BLOCK_BYTES`` are taken in blocks, so what is broadcast at
+a time stays bounded however large the benchmark is.  The documents are stored
+once with a row number, and from block to block only the finds are kept.
 
 NULL and wordless texts have no words and no hits.  A benchmark row with a NULL
 id takes part in the hits, but has no id to report.  Repeated ids count once.
@@ -16,11 +16,14 @@ id takes part in the hits, but has no id to report.  Repeated ids count once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import free_names
 from tessera.llm.textbatch import ALPHANUMERIC, TextBatch, covered, pieces, window_starts, windows
 from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
@@ -95,14 +98,14 @@ class BenchmarkWindows:
         rows = []
         for i in range(batch.rows):
             a, b = int(first[i]), int(first[i + 1])
-            spans, ids = old_spans[i] or [], old_ids[i] or []
-            if i in owners:
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], hit[a:b], [0]]))).reshape(-1, 2)
-                spans = _joined(spans + [[int(starts[a + p] - batch.offsets[i]), int(ends[a + q - 1] - batch.offsets[i])]
-                                         for p, q in edges.tolist()])
-                ids = sorted({*ids, *(owners[i] - {None})})
-            inside = np.searchsorted(starts[a:b], np.array(spans, np.int64).reshape(-1, 2) + batch.offsets[i])
-            rows.append((b - a, int((inside[:, 1] - inside[:, 0]).sum()), spans, ids))
+            words, spans, ids = hit[a:b], [], {*(old_ids[i] or []), *owners.get(i, ())} - {None}
+            for start, end in old_spans[i] or []:
+                low, high = np.searchsorted(starts[a:b], [start + batch.offsets[i], end + batch.offsets[i]])
+                words[low:high] = True
+            if words.any():
+                edges = np.flatnonzero(np.diff(np.concatenate([[0], words, [0]]))).reshape(-1, 2)
+                spans = [[int(starts[a + p] - batch.offsets[i]), int(ends[a + q - 1] - batch.offsets[i])] for p, q in edges.tolist()]
+            rows.append((b - a, int(words.sum()), spans, sorted(ids)))
         return rows
 
 
@@ -127,61 +130,50 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     item_ids lists the benchmark rows found there, as text.  Columns of ``docs``
     that have one of the added names are replaced.
     """
-    spark = docs.sparkSession
-    kinds = ("long", "long", "array<array<long>>", "array<string>")
-    out = docs.drop(*added).select("*", *[F.lit(None).cast(k).alias(n) for n, k in zip(added, kinds)])
-    place = {name: k for k, name in enumerate(out.columns)}
-    for k, part in enumerate(_blocks(benchmark, block_bytes)):
-        shared = spark.sparkContext.broadcast(BenchmarkWindows([tuple(r) for r in part.collect()], window))
-        if k:
-            out = cut_lineage(out)
-
-        def scan(batches, shared=shared):
-            known = shared.value
-            for table in batches:
-                columns = list(table.columns)
-                before = [columns[place[name]].to_pylist() for name in added[2:]]
-                rows = []
-                for low, _, batch in pieces(columns[place["text"]]):
-                    rows += known.report(batch.lowered(), before[0][low:], before[1][low:])
-                for k, name in enumerate(added):
-                    columns[place[name]] = pa.array([r[k] for r in rows], table.schema.types[place[name]])
-                yield pa.RecordBatch.from_arrays(columns, schema=table.schema)
-
-        out = out.mapInArrow(scan, out.schema)
-    return out
-
-
-def _joined(spans: list[list[int]]) -> list[list[int]]:
-    """Spans in order, with overlapping ones made one."""
-    out = []
-    for start, end in sorted(spans):
-        if out and start <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], end)
-        else:
-            out.append([start, end])
-    return out
-
-
-def _free_names(docs: DataFrame) -> tuple[str, ...]:
-    """Names for the added columns that ``docs`` does not use itself."""
-    taken = {c.lower() for c in docs.columns}
-    mark = "_"
-    while any(mark + name in taken for name in ADDED):
-        mark += "_"
-    return tuple(mark + name for name in ADDED)
+    kinds = dict(zip(added, ("long", "long", "array<array<long>>", "array<string>")))
+    blank = lambda df, names: df.select("*", *[F.lit(None).cast(kinds[n]).alias(n) for n in names])
+    docs, (*others, last) = docs.drop(*added), _blocks(benchmark, block_bytes)
+    if not others:
+        return _scan(blank(docs, added), last, window, added)
+    # Rows get a stored number, and only numbers and finds of hit rows are kept between blocks.
+    row, = free_names(docs, "row")
+    numbered = cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()))
+    texts = blank(numbered.select(row, "text"), added)
+    found = reduce(DataFrame.unionByName, [_scan(texts, part, window, added).where(F.size(added[2]) > 0).select(
+        row, *added[2:]) for part in others])
+    found = found.groupBy(row).agg(*[F.flatten(F.collect_list(c)).alias(c) for c in added[2:]])
+    return _scan(blank(numbered.join(found, row, "left"), added[:2]), last, window, added).select(*docs.columns, *added)
+
+
+def _scan(docs: DataFrame, items: DataFrame, window: int, added: tuple[str, ...]) -> DataFrame:
+    """Fill the columns ``added``; spans and ids that they hold already are kept."""
+    shared = docs.sparkSession.sparkContext.broadcast(BenchmarkWindows([tuple(r) for r in items.collect()], window))
+    place = {name: k for k, name in enumerate(docs.columns)}
+
+    def scan(batches):
+        for table in batches:
+            columns = list(table.columns)
+            before = [columns[place[name]].to_pylist() for name in added[2:]]
+            rows = []
+            for low, _, batch in pieces(columns[place["text"]]):
+                rows += shared.value.report(batch.lowered(), before[0][low:], before[1][low:])
+            for k, name in enumerate(added):
+                columns[place[name]] = pa.array([r[k] for r in rows], table.schema.types[place[name]])
+            yield pa.RecordBatch.from_arrays(columns, schema=table.schema)
+
+    return docs.mapInArrow(scan, docs.schema)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Only the documents that hold no benchmark window, with all their columns."""
-    names = _free_names(docs)
+    names = free_names(docs, *ADDED)
     marked = mark_contamination(docs, benchmark, window, added=names)
     return marked.where(F.size(names[2]) == 0).select(*docs.columns)
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """All documents, with each benchmark passage in ``text`` replaced by a line break."""
-    names = _free_names(docs)
+    names = free_names(docs, *ADDED)
     marked = mark_contamination(docs, benchmark, window, added=names)
     raw, spans, end = F.encode("text", "utf-8"), F.col(names[2]), F.octet_length("text").cast("long")
     # Clean parts lie between one span's end and the next one's start.

@@ -6,8 +6,9 @@ unseen word falls back to the longest character n-grams of it that are known,
 from ``LONGEST`` characters down to one.  The language with the highest total
 wins; its share among the totals' exponentials is the score.
 
-Counts come from at most ``FIT_ROWS`` labelled documents, chosen by a hash of
-their id, whole texts each; that bounds the model, which travels to every task.
+Counts come from about ``FIT_ROWS`` labelled documents at most, whole texts each,
+an equal share per language; that bounds the model, which travels to every task.
+Of a language with fewer documents than its share all are used.
 NULL texts and texts without any letter are ``und`` with score 0; so is every
 text if no document is labelled.
 """
@@ -92,8 +93,11 @@ def fit_language_model(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageMod
     labelled = docs.where("lang is not null")
     per_language = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(per_language)
-    share = min(1.0, fit_rows / max(sum(per_language.values()), 1))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    bound = F.lit(0)
+    for name, rows_ in per_language.items():
+        share = min(1.0, fit_rows / len(languages) / rows_)
+        bound = F.when(F.col("lang") == name, F.lit(int(share * (1 << 30)))).otherwise(bound)
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < bound)
     number = {name: k for k, name in enumerate(languages)}
     schema = pa.schema([("size", pa.int64()), ("hash", pa.int64()), ("language", pa.int64()), ("n", pa.int64())])
 
@@ -121,7 +125,7 @@ def fit_language_model(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageMod
 
     counted = chosen.select(F.lower("text").alias("text"), "lang").mapInArrow(
         count, "size long, hash long, language long, n long").groupBy("size", "hash", "language").agg(
-        F.sum("n").alias("n")).where("n > 1").toPandas()
+        F.sum("n").alias("n")).toPandas()
     keys, logs = [], []
     for size in range(LONGEST + 1):
         own = counted[counted["size"] == size]

@@ -16,15 +16,24 @@ NULL stays NULL.
 
 from __future__ import annotations
 
+from functools import cache
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import free_names
 from tessera.sources.tables import read_table
 
 ROUNDS = 8
 # Dates are permuted among so many consecutive days (about 200 years) counted from 1900-01-01.
 DATE_SPAN = (270, 271)
 KEY_SETTING = "spark.tessera.pseudonym.key"
+# Letters of a new e-mail name, 16 different ones: names of this length do not meet by chance.
+SHORTEST_NAME = 16
+# A number is permuted again until it is valid.  One in nine is not, so as many tries never all fail.
+TRIES = 24
+INVALID_SSN = r"^(?:000|666|9)|^...00|0000$"
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
@@ -76,6 +85,12 @@ def permute_digits(key: str, kind: str, digits: Column) -> Column:
         F.lpad(s["l"].cast("string"), half, "0"), F.lpad(s["r"].cast("string"), rest, "0"))), 1)
 
 
+def permute_ssn(key: str, digits: Column) -> Column:
+    """Permute the digits of valid social security numbers among each other."""
+    again = lambda d, i: F.when((i > 0) & ~d.rlike(INVALID_SSN), d).otherwise(permute_digits(key, "ssn", d))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(TRIES)), digits, again)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
@@ -165,7 +180,7 @@ def pseudonym(value: Column, key: str) -> Column:
     local = F.substring_index(value, "@", 1)
     digest = lambda kind, v: F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), F.lower(v), F.lit(key)), 256)
     letters = F.substring(F.translate(digest("mail", value), "0123456789", "ghijklmnop"), F.lit(1), F.least(
-        F.greatest(F.length(local), F.lit(6)), F.lit(64)))
+        F.greatest(F.length(local), F.lit(SHORTEST_NAME)), F.lit(64)))
     email = F.concat(letters, F.lit("@"), F.substring_index(value, "@", -1))
 
     # Sixteen letters and digits 2 to 7, as access keys have them.
@@ -180,7 +195,7 @@ def pseudonym(value: Column, key: str) -> Column:
     tail = F.when(country > 0, F.length(digits) - country).otherwise(F.least(F.length(digits), F.lit(10)))
     phone = F.concat(F.substring(digits, F.lit(1), F.length(digits) - tail),
                      permute_digits(key, "phone", F.substring(digits, F.length(digits) - tail + 1, tail)))
-    valid_ssn = ~value.rlike(r"^(000|666|9)|-00-|-0000$")
+    valid_ssn = ~digits.rlike(INVALID_SSN)
     matches = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (F.when(F.contains(value, F.lit("@")), email)
             .when(F.contains(value, F.lit("=")), password)
@@ -189,7 +204,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(matches(IP), F.when(F.forall(octets, lambda o: o <= 255), ip).otherwise(value))
             .when(matches(DATE), F.coalesce(date, value))
             .when(matches(DAY_OR_MONTH_FIRST), F.coalesce(_day_or_month_first(value, key), value))
-            .when(matches(SSN), F.when(valid_ssn, _with_digits(value, permute_digits(key, "ssn", digits))).otherwise(value))
+            .when(matches(SSN), F.when(valid_ssn, _with_digits(value, permute_ssn(key, digits))).otherwise(value))
             .when(F.length(digits).between(13, 19) & ~value.rlike(r"[+(]"), F.when(
                 _luhn_sum(digits, 1) % 10 == 0, _with_digits(value, card)).otherwise(value))
             .when(F.length(digits).between(8, 15), _with_digits(value, phone))
@@ -209,13 +224,23 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     return docs.withColumn(column, pseudonymise_text(F.col(column).cast("string"), key))
 
 
+@cache
+def _own_key() -> str:
+    return token_hex(32)
+
+
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret key in the session's settings; without it, a fixed one that protects nothing and suits trials only."""
-    return spark.conf.get(KEY_SETTING, "trial key")
+    """The secret key in the session's settings; without it, a random one that this program keeps to itself.
+
+    Pseudonyms made with a random key are linked within one run of the program
+    and never with those of another.
+    """
+    return spark.conf.get(KEY_SETTING, None) or _own_key()
 
 
 def pseudonyms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text with personal data replaced, and whether anything was."""
     docs = read_table(spark, tables_dir, "documents")
-    new = pseudonymise(docs.withColumn("_before", F.col("text")), pseudonym_key(spark))
-    return new.withColumn("changed", ~F.col("text").eqNullSafe(F.col("_before"))).drop("_before")
+    before, = free_names(docs, "before")
+    new = pseudonymise(docs.withColumn(before, F.col("text")), pseudonym_key(spark))
+    return new.withColumn("changed", ~F.col("text").eqNullSafe(F.col(before))).drop(before)

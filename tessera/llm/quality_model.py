@@ -173,10 +173,23 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents predicted to be good, with all their columns; rows with a NULL id stay."""
-    poor = quality_scores(docs, labels).where("predicted = 0 and doc_id is not null").select(
-        F.col("doc_id").alias("_poor")).distinct()
-    return docs.join(poor, F.col("doc_id").cast("long") == F.col("_poor"), "left_anti")
+    """The documents predicted to be good, with all their columns.
+
+    Each row is judged by its own text, whatever its id.  Only labelled documents
+    are measured for the fit.
+    """
+    known = labels.where(~held_out(F.col("doc_id"), 5, 0))
+    ids = known.where("quality is not null and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
+    labelled = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ids, "doc_id", "left_semi")
+    model = fit_quality_model(cut_lineage(document_statistics(labelled)), known)
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def judge(batches):
+        for batch in batches:
+            good = [shared.value.score(statistics(Measures(texts))) >= THRESHOLD for _, _, texts in pieces(batch.column(place))]
+            yield batch.filter(pa.array(np.concatenate(good))) if good else batch
+
+    return docs.mapInArrow(judge, docs.schema)
 
 
 def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import free_names
 from tessera.llm.components import connected_components
 from tessera.llm.textbatch import PIECE_BYTES, pieces
 from tessera.session import cut_lineage
@@ -90,22 +91,22 @@ def text_fingerprints(texts: list[bytes], shingle: int = SHINGLE) -> np.ndarray:
     return np.packbits(2 * votes > counts[:, None], axis=1).view(">u8")[:, 0].astype(np.uint64)
 
 
-def fingerprint_documents(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """doc_id and fingerprint (as a signed 64-bit integer) of whole texts, A-Z taken as lower case."""
-    schema = pa.schema([("doc_id", pa.int64()), ("fingerprint", pa.int64())])
+def fingerprint_documents(docs: DataFrame, shingle: int = SHINGLE, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The integer columns ``keys`` and the fingerprint (signed, 64 bits) of whole texts, A-Z taken as lower case."""
+    schema = pa.schema([(key, pa.int64()) for key in (*keys, "fingerprint")])
 
     def fingerprint(batches):
         for batch in batches:
             out = []
-            for _, _, texts in pieces(batch.column(1)):
+            for _, _, texts in pieces(batch.column(len(keys))):
                 raw = texts.lowered().data.tobytes()
                 places = texts.offsets.tolist()
                 out.append(text_fingerprints([raw[a:b] for a, b in zip(places[:-1], places[1:])], shingle))
             values = np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values)], schema=schema)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(values)], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        fingerprint, "doc_id long, fingerprint long")
+    return docs.select(*[F.col(key).cast("long").alias(key) for key in keys], F.col("text").cast("string")).mapInArrow(
+        fingerprint, ", ".join(f"{name} long" for name in schema.names))
 
 
 class BKTree:
@@ -225,15 +226,20 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, radius: int =
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """The document with the smallest doc_id of each group, with all its columns.
+    """The document with the smallest doc_id of each group, with all its columns; a NULL id comes last.
 
-    Of rows that repeat a doc_id one stays.  Rows with a NULL id stay.
+    Rows are told apart by a number that is stored with them, so neither repeated
+    nor missing ids matter.
     """
-    groups = near_duplicate_groups(docs, shingle, radius)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.where("doc_id is not null")
-    return named.join(kept, F.col("doc_id").cast("long") == F.col("_kept"), "left_semi").dropDuplicates(
-        ["doc_id"]).unionByName(docs.where("doc_id is null"))
+    row, = free_names(docs, "row")
+    numbered = cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()))
+    prints = cut_lineage(fingerprint_documents(numbered, shingle, (row, "doc_id")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))).alias("first")
+    roots = connected_components(fingerprint_links(prints, radius)).withColumnRenamed("node", "fingerprint")
+    # One row per fingerprint before groups are put together, so a large group of copies is never gathered.
+    leaders = prints.groupBy("fingerprint").agg(first).join(roots, "fingerprint", "left").groupBy(
+        F.coalesce("root", "fingerprint").alias("root")).agg(F.min("first").alias("first"))
+    return numbered.join(leaders.select(F.col("first.row").alias(row)), row, "left_semi").select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

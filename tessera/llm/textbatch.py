@@ -3,12 +3,14 @@
 A batch of texts arrives from Spark as an Arrow string column, whose bytes lie
 end to end in one buffer.  Words, lines and windows are found by NumPy on that
 buffer, so no Python object is made per word.  Batches are cut into pieces of a
-few megabytes, which bounds memory whatever the length of the texts.
+few megabytes; a longer text is a piece of its own, and takes memory of a few
+times its length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,10 @@ import pyarrow as pa
 PIECE_BYTES = 2 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0x5851F42D4C957F2D
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_CODES = np.random.default_rng(20240701).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+# Longer byte ranges are hashed one by one.
+LONG_RANGE = 256
+# The first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
@@ -36,17 +39,6 @@ LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[0x41:0x5B] += 32
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0..n of the hash base and of its inverse modulo 2**64, extended by doubling."""
-    for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
-        table = _powers[name]
-        while len(table) <= n:
-            step = np.uint64(pow(base, len(table), 1 << 64))
-            table = np.concatenate([table, table * step])
-        _powers[name] = table
-    return _powers["up"], _powers["down"]
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that any of their bits can index a table."""
     values = (values ^ (values >> np.uint64(32))) * _MIX
@@ -58,7 +50,6 @@ class TextBatch:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         self.data, self.offsets, self.rows = data, offsets, len(offsets) - 1
-        self._sums = None
 
     def lowered(self) -> TextBatch:
         """The same texts with A-Z in lower case."""
@@ -90,11 +81,19 @@ class TextBatch:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte range; equal ranges have equal hashes anywhere."""
-        up, down = _powers_to(len(self.data))
-        if self._sums is None:
-            self._sums = np.zeros(len(self.data) + 1, np.uint64)
-            np.cumsum(_BYTE_CODES[self.data] * up[:len(self.data)], out=self._sums[1:])
-        return mix((self._sums[ends] - self._sums[starts]) * down[starts])
+        lengths = ends - starts
+        found = mix(lengths.astype(np.uint64) + np.uint64(_BASE))
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eights = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+        open_ = np.flatnonzero((lengths > 0) & (lengths <= LONG_RANGE))
+        at, left = starts[open_], lengths[open_]
+        while len(open_):
+            found[open_] = mix(found[open_] ^ (eights[at] & _FIRST_BYTES[np.minimum(left, 8)])) * _MIX
+            more = left > 8
+            open_, at, left = open_[more], at[more] + 8, left[more] - 8
+        for k in np.flatnonzero(lengths > LONG_RANGE).tolist():
+            found[k] = int.from_bytes(blake2b(self.data[starts[k]:ends[k]], digest_size=8).digest())
+        return found
 
 
 def per_range(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import free_names
 from tessera.llm.storage import WholeFile
 
 # A head ends where the body's first text or element stands, whether or not it has an end tag.  So only those of its
@@ -101,7 +102,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
                  F.lit("text/plain").alias("content_type"), plain_text(payload).alias("content")))
     made = ("warc_type", "warc_record_id", "content_type", "content", "refers_to", "block_digest", "content_length")
     kept = [c for c in responses.columns if c != "payload" and c not in made]
-    return responses.select(*kept, F.explode(kinds).alias("_made")).select(*kept, "_made.*").withColumns({
+    record, = free_names(responses, "made")
+    return responses.select(*kept, F.explode(kinds).alias(record)).select(*kept, f"{record}.*").withColumns({
         "refers_to": F.col("record_id"), "block_digest": digest(F.col("content")),
         "content_length": F.octet_length("content").cast("long")})
 
