@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.quality_model import held_out
 from tessera.llm.textbatch import TextBatch, byte_class, mix, pieces
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 FIT_ROWS = 10_000
@@ -123,12 +124,11 @@ def fit_language_model(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageMod
             [pa.array(np.full(len(hashes), size)), pa.array(hashes.view(np.int64)), pa.array(language),
              pa.array(times.astype(np.int64))], schema=schema)
 
-    counted = chosen.select(F.lower("text").alias("text"), "lang").mapInArrow(
-        count, "size long, hash long, language long, n long").groupBy("size", "hash", "language").agg(
-        F.sum("n").alias("n")).toPandas()
+    counted = cut_lineage(chosen.select(F.lower("text").alias("text"), "lang").mapInArrow(
+        count, "size long, hash long, language long, n long").groupBy("size", "hash", "language").agg(F.sum("n").alias("n")))
     keys, logs = [], []
     for size in range(LONGEST + 1):
-        own = counted[counted["size"] == size]
+        own = counted.where(F.col("size") == size).select("hash", F.col("language").cast("short"), "n").toPandas()
         found, row = np.unique(own["hash"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
         table = np.full((len(found), len(languages)), 0.5)
         table[row, own["language"].to_numpy(np.int64)] += own["n"].to_numpy()

@@ -54,7 +54,8 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
     turns = conversations.where("conv_id is not null").select(
         (F.col("conv_id") - F.pmod("conv_id", F.lit(FAMILY))).cast("long").alias("family"),
         F.col("conv_id").cast("long").alias("conv_id"), "turn", role.alias("role"), F.left(text, F.lit(32)).alias("start"),
-        F.substring(F.unhex(F.sha2(F.concat(F.char_length(role).cast("string"), F.lit(" "), role, text), 256)), 1, 16).alias("digest"),
+        F.substring(F.unhex(F.sha2(F.concat(F.char_length(role).cast("string"), F.lit(" "), role, text), 256)), 1, 16).alias(
+            "digest"),
         F.octet_length(text).cast("long").alias("text_bytes"))
     counted = turns.repartition("family").withColumn("turns", F.count("*").over(Window.partitionBy("family", "conv_id")))
     return counted.sortWithinPartitions("family", "conv_id", F.asc_nulls_first("turn"), "role", "start", "digest").select(
@@ -285,7 +286,8 @@ def roll_up_separators(parts: DataFrame, splits: list[Row]) -> DataFrame:
     return parts.sparkSession.createDataFrame(
         [(r.node, r.conv_id, r.depth, r.parent_conv_id, r.n_convs, *totals) for r, totals in zip(
             splits, zip(children, leaves, saved))],
-        "node binary, conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long")
+        "node binary, conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, "
+        "saved_tokens long")
 
 
 def prefix_trie(conversations: DataFrame, shared: Callable[[int], int] = shared_turns, part_rows: int = PART_ROWS) -> DataFrame:

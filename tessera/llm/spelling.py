@@ -252,7 +252,8 @@ def group_variants(words: DataFrame, ratio: int = RATIO) -> DataFrame:
     best = near.groupBy("word").agg(F.sum("n_near").alias("n_near"),
                                     F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     best = best.select("word", "n_near", (-F.col("best.less")).alias("form_n"), F.col("best.near").alias("form"))
-    chosen = words.join(best, "word", "left").withColumn("frequent", F.coalesce(F.col("form_n") >= ratio * F.col("n"), F.lit(False)))
+    frequent = F.coalesce(F.col("form_n") >= ratio * F.col("n"), F.lit(False))
+    chosen = words.join(best, "word", "left").withColumn("frequent", frequent)
     chosen = cut_lineage(chosen.select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
                                        *[F.when(F.col("frequent"), F.col(c)).alias(c) for c in ("form", "form_n")]))
     roots = follow_forms(chosen.where("form is not null"))
