@@ -23,43 +23,38 @@ turns of one number by role and text.  NULL roles and texts are empty.
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from hashlib import blake2b, sha256
 from itertools import groupby
 from math import isqrt
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
-from tessera.sources.tables import read_table
 
 ROOT = bytes(16)
 PART_ROWS = 2_000
-FAMILY = 5
-MOST_SHARED = 8
 BATCH = 10_000
 
 
-def shared_turns(conv_id: int) -> int:
-    """How many first turns a conversation takes over from the first one of its family, 0 to ``MOST_SHARED``."""
-    return zlib.crc32(str(conv_id).encode()) % (MOST_SHARED + 1)
+def ordered_turns(conversations: DataFrame, silent: DataFrame | None = None) -> DataFrame:
+    """conv_id, turns (of the conversation), digest and text_bytes, each conversation in one partition and in order.
 
-
-def ordered_turns(conversations: DataFrame) -> DataFrame:
-    """family, conv_id, turns (of the conversation), digest and text_bytes, each family in one partition and in order."""
+    A conversation in ``silent`` without any turn gets one row without a digest.
+    """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
-    turns = conversations.where("conv_id is not null").select(
-        (F.col("conv_id") - F.pmod("conv_id", F.lit(FAMILY))).cast("long").alias("family"),
+    content = F.sha2(F.concat(F.char_length(role).cast("string"), F.lit(" "), role, text), 256)
+    turns = conversations.select(
         F.col("conv_id").cast("long").alias("conv_id"), "turn", role.alias("role"), F.left(text, F.lit(32)).alias("start"),
-        F.substring(F.unhex(F.sha2(F.concat(F.char_length(role).cast("string"), F.lit(" "), role, text), 256)), 1, 16).alias(
-            "digest"),
-        F.octet_length(text).cast("long").alias("text_bytes"))
-    counted = turns.repartition("family").withColumn("turns", F.count("*").over(Window.partitionBy("family", "conv_id")))
-    return counted.sortWithinPartitions("family", "conv_id", F.asc_nulls_first("turn"), "role", "start", "digest").select(
-        "family", "conv_id", "turns", "digest", "text_bytes")
+        F.substring(F.unhex(content), 1, 16).alias("digest"), F.octet_length(text).cast("long").alias("text_bytes"))
+    if silent is not None:
+        turns = turns.unionByName(silent.select(F.col("conv_id").cast("long").alias("conv_id")), allowMissingColumns=True)
+    counted = turns.where("conv_id is not null").repartition("conv_id").withColumn(
+        "turns", F.count("digest").over(Window.partitionBy("conv_id")))
+    return counted.sortWithinPartitions("conv_id", F.asc_nulls_first("turn"), "role", "start", "digest").select(
+        "conv_id", "turns", "digest", "text_bytes")
 
 
 def _rows(batches) -> Iterator[tuple]:
@@ -78,30 +73,16 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*waiting), schema.types)], schema=schema)
 
 
-def walk(turns: Iterator[tuple], shared: Callable[[int], int]) -> Iterator[tuple[int, int, int, bytes, bytes | None, int]]:
-    """Follow each conversation from the root: conv_id, its length, and depth, node, parent and text_bytes at every step.
-
-    A conversation begins with the ``shared(conv_id)`` first turns of the one
-    whose id names the family, and goes on with its own turns after as many.
-    """
-    family, first = None, []
-    for (block, conv_id), own in groupby(turns, lambda t: t[:2]):
-        if block != family:
-            family, first = block, []
-        taken = 0 if conv_id == block else shared(conv_id)
-        node, depth, length = ROOT, 0, None
-        for place, (_, _, n, digest, size) in enumerate(own):
-            if length is None:
-                length = len(first[:taken]) + max(n - taken, 0)
-                yield conv_id, length, 0, ROOT, None, 0
-                for earlier in first[:taken]:
-                    parent, node, depth = node, blake2b(node + earlier[0], digest_size=16).digest(), depth + 1
-                    yield conv_id, length, depth, node, parent, earlier[1]
-            if conv_id == block and place < MOST_SHARED:
-                first.append((digest, size))
-            if place >= taken:
-                parent, node, depth = node, blake2b(node + digest, digest_size=16).digest(), depth + 1
-                yield conv_id, length, depth, node, parent, size
+def walk(turns: Iterator[tuple]) -> Iterator[tuple[int, int, int, bytes, bytes | None, int]]:
+    """Follow each conversation from the root: conv_id, its length, and depth, node, parent and text_bytes at every step."""
+    last = None
+    for conv_id, length, digest, size in turns:
+        if conv_id != last:
+            last, node, depth = conv_id, ROOT, 0
+            yield conv_id, length, 0, ROOT, None, 0
+        if digest is not None:
+            parent, node, depth = node, blake2b(node + digest, digest_size=16).digest(), depth + 1
+            yield conv_id, length, depth, node, parent, size
 
 
 def subtree_sums(parent: list[int], weight: list[int], values: list[list[int]]) -> list[list[int]]:
@@ -145,14 +126,14 @@ def subtree_sums(parent: list[int], weight: list[int], values: list[list[int]])
     return sums
 
 
-def heavy_nodes(turns: DataFrame, shared: Callable[[int], int], part_rows: int) -> DataFrame:
+def heavy_nodes(turns: DataFrame, part_rows: int) -> DataFrame:
     """Nodes with at least ``part_rows`` turns in and below them, and the root, with what their members add up to."""
     schema = pa.schema([("node", pa.binary()), ("parent", pa.binary()), ("conv_id", pa.int64()), ("depth", pa.int64()),
                         ("text_bytes", pa.int64()), ("below", pa.int64())])
 
     def steps(batches):
         return _batches(((node, parent, conv_id, depth, size, length - depth + 1)
-                         for conv_id, length, depth, node, parent, size in walk(_rows(batches), shared)), schema)
+                         for conv_id, length, depth, node, parent, size in walk(_rows(batches))), schema)
 
     nodes = turns.mapInArrow(steps, "node binary, parent binary, conv_id long, depth long, text_bytes long, below long")
     return nodes.groupBy("node").agg(
@@ -174,7 +155,7 @@ _NODE = ("node binary, conv_id long, depth long, parent_conv_id long, n_convs lo
          "saved_tokens long, ends_sha256 string, above binary, hanging binary")
 
 
-def roll_up_parts(turns: DataFrame, shared: Callable[[int], int], weights: dict[bytes, int]) -> DataFrame:
+def roll_up_parts(turns: DataFrame, weights: dict[bytes, int]) -> DataFrame:
     """Roll up every component that is left without the separators, whose weights are given.
 
     Returns its nodes.  ``above`` is the separator over a component's top,
@@ -190,7 +171,7 @@ def roll_up_parts(turns: DataFrame, shared: Callable[[int], int], weights: dict[
     def deal(batches):
         def steps():
             weights, told, part = known.value, set(), None
-            for conv_id, length, depth, node, parent, size in walk(_rows(batches), shared):
+            for conv_id, length, depth, node, parent, size in walk(_rows(batches)):
                 if node not in weights:
                     part = part or node
                     yield part, depth, node, parent, conv_id, size, length - depth + 1, depth == length
@@ -290,20 +271,21 @@ def roll_up_separators(parts: DataFrame, splits: list[Row]) -> DataFrame:
         "saved_tokens long")
 
 
-def prefix_trie(conversations: DataFrame, shared: Callable[[int], int] = shared_turns, part_rows: int = PART_ROWS) -> DataFrame:
-    """One row per node of the trie of conversations that begin like the first one of their family.
+def prefix_trie(conversations: DataFrame, silent: DataFrame | None = None, part_rows: int = PART_ROWS) -> DataFrame:
+    """One row per node of the trie of conversations, given as turns with conv_id, turn, role and text.
 
     conv_id is the smallest member, depth the number of turns, parent_conv_id the
     parent's conv_id, n_convs the number of members and n_children that of child
     nodes.  n_leaves counts the childless nodes in the subtree, and saved_tokens
     the bytes of text that its members share.  ends_sha256 is the SHA-256 of the
-    ids of the members that end there, ascending and joined by commas.
+    ids of the members that end there, ascending and joined by commas.  ``silent``
+    may name conversations (conv_id) without turns, which are members of the root.
     """
-    turns = cut_lineage(ordered_turns(conversations))
+    turns = cut_lineage(ordered_turns(conversations, silent))
     part_rows = max(part_rows, isqrt(turns.count()))
-    heavy = cut_lineage(heavy_nodes(turns, shared, part_rows))
+    heavy = cut_lineage(heavy_nodes(turns, part_rows))
     splits = separators(heavy, part_rows)
-    parts = cut_lineage(roll_up_parts(turns, shared, {bytes(r.node): r.weight for r in splits}))
+    parts = cut_lineage(roll_up_parts(turns, {bytes(r.node): r.weight for r in splits}))
     joints = F.broadcast(roll_up_separators(parts, splits))
     over, under = (joints.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in (
         "conv_id", "n_leaves", "saved_tokens")]) for name in ("above", "hanging"))
@@ -313,8 +295,3 @@ def prefix_trie(conversations: DataFrame, shared: Callable[[int], int] = shared_
     ends = parts.where("depth is null").select("node", "ends_sha256")
     return nodes.unionByName(joints.join(ends, "node", "left").withColumn(
         "ends_sha256", F.coalesce("ends_sha256", F.lit(sha256().hexdigest()))).drop("node"))
-
-
-def prefix_trie_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The prefix trie of all conversations."""
-    return prefix_trie(read_table(spark, tables_dir, "conversations"))

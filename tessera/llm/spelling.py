@@ -18,35 +18,32 @@ Choosing the form.  A word's form is its most frequent neighbour, if that is at
 least ``RATIO`` times as frequent.  Frequency grows along a chain of forms, which
 is therefore short, and ends in the word's root.
 
-NULL and wordless texts have no words; a missing id counts as an empty one where
-ids decide on a change of the text (see ``count_words``).
+NULL and wordless texts have no words.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from hashlib import blake2b, sha256
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.textbatch import PIECE_BYTES
 from tessera.session import cut_lineage, run_folder
-from tessera.sources.tables import read_table, write_parquet
+from tessera.sources.tables import write_parquet
 
 SHORTEST = 7
 FEWEST = 2
 RATIO = 10
 LONG = 64
 END = b"$"
-DELETED_SHARE = 31
 _MODULUS = (1 << 127) - 1
 _BASE = 0x5DEECE66D1F3A9B7C2E84F6095B1D37
 _BASE_INVERSE = pow(_BASE, -1, _MODULUS)
@@ -64,28 +61,8 @@ def letter_runs(text: str, shortest: int) -> Iterator[list[bytes]]:
         at = end
 
 
-def drop_letters(doc_id: int | None, runs: Counter) -> Counter:
-    """Typing errors for trying the operator on clean text: some of a document's words lose a letter.
-
-    A word loses one if 31 divides the CRC-32 of the id, a colon and the word;
-    the same number says which letter.
-    """
-    start, changed = zlib.crc32(f"{'' if doc_id is None else doc_id}:".encode()), Counter()
-    for run, n in runs.items():
-        place = zlib.crc32(run if run.isascii() else run.decode("latin-1").encode(), start)
-        if place % DELETED_SHARE == 0:
-            at = place % len(run)
-            run = run[:at] + run[at + 1:]
-        changed[run] += n
-    return changed
-
-
-def count_words(docs: DataFrame, change: Callable[[int | None, Counter], Counter] | None = None,
-                shortest: int = SHORTEST, fewest: int = FEWEST) -> DataFrame:
-    """word (in Latin-1 bytes) and n, its occurrences in all texts, for words long and frequent enough.
-
-    ``change`` may replace the words that were counted in one document.
-    """
+def count_words(docs: DataFrame, shortest: int = SHORTEST, fewest: int = FEWEST) -> DataFrame:
+    """word (in Latin-1 bytes) and n, its occurrences in all texts, for words long and frequent enough."""
     schema = pa.schema([("word", pa.binary()), ("n", pa.int64())])
 
     def rows(counts):
@@ -94,19 +71,15 @@ def count_words(docs: DataFrame, change: Callable[[int | None, Counter], Counter
     def count(batches):
         total = Counter()
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = Counter()
+            for text in batch.column(0):
                 for runs in letter_runs(text.as_py() or "", shortest):
-                    words.update(runs)
-                for word, n in (change(doc_id, words) if change else words).items():
-                    if len(word) >= shortest:
-                        total[word] += n
+                    total.update(runs)
                 if len(total) > 1 << 19:
                     yield rows(total)
                     total = Counter()
         yield rows(total)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return docs.select(F.col("text").cast("string")).mapInArrow(
         count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)
 
 
@@ -260,8 +233,3 @@ def group_variants(words: DataFrame, ratio: int = RATIO) -> DataFrame:
     read = lambda name: F.decode(F.col(name), "ISO-8859-1").alias(name)
     return chosen.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word")).select(
         read("word"), read("form"), read("root"), "n", "n_near", "form_n")
-
-
-def spelling_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Variants among the words of all documents, some of which lose a letter first so that there are errors to find."""
-    return group_variants(count_words(read_table(spark, tables_dir, "documents"), drop_letters))

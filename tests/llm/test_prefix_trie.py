@@ -1,23 +1,21 @@
 """The prefix trie of conversations against a plain dictionary of prefixes."""
 
 import random
-import zlib
 from hashlib import sha256
 
 import pytest
 
-from tessera.llm.prefix_trie import prefix_trie, prefix_trie_job, subtree_sums
+from tessera.llm.prefix_trie import PART_ROWS, prefix_trie, subtree_sums
 
 SCHEMA = "conv_id long, turn long, role string, text string, digest string, node string"
 
 
-def plain_trie(rows, shared=lambda c: zlib.crc32(str(c).encode()) % 9):
-    talks = {}
+def plain_trie(rows, silent=()):
+    talks = {c: [] for c in silent}
     for conv_id, turn, role, text, *_ in rows:
         if conv_id is not None:
             talks.setdefault(conv_id, []).append((turn is not None, turn or 0, role or "", text or ""))
-    talks = {c: [t[2:] for t in sorted(turns)] for c, turns in talks.items()}
-    built = {c: talks.get(c - c % 5, [])[:shared(c)] + turns[shared(c):] for c, turns in talks.items()}
+    built = {c: [t[2:] for t in sorted(turns)] for c, turns in talks.items()}
     members, children = {}, {}
     for c, turns in sorted(built.items()):
         for d in range(len(turns) + 1):
@@ -56,17 +54,13 @@ def conversations():
     return rows
 
 
-def test_nodes_of_odd_conversations(spark, tmp_path):
-    rows = conversations()
-    spark.createDataFrame(rows, SCHEMA).repartition(5).write.parquet(str(tmp_path / "conversations.parquet"))
-    assert found(prefix_trie_job(spark, str(tmp_path))) == plain_trie(rows)
-
-
-@pytest.mark.parametrize("part_rows", [60, 500])
-def test_large_components_are_split(spark, part_rows):
-    rows, shared = conversations(), lambda c: (c // 3) % 8
+@pytest.mark.parametrize("part_rows", [60, 500, PART_ROWS])
+def test_nodes_of_odd_conversations(spark, part_rows):
+    rows, silent = conversations(), [5, 7, 10 ** 9]
     table = spark.createDataFrame(rows, SCHEMA).repartition(5)
-    assert found(prefix_trie(table, shared, part_rows)) == plain_trie(rows, shared)
+    quiet = spark.createDataFrame([(c,) for c in [*silent, None]], "conv_id long")
+    assert found(prefix_trie(table, quiet, part_rows)) == plain_trie(rows, silent)
+    assert found(prefix_trie(table, part_rows=part_rows)) == plain_trie(rows)
 
 
 def test_no_conversations(spark):

@@ -2,10 +2,9 @@
 
 import random
 import re
-import zlib
 from collections import Counter
 
-from tessera.llm.spelling import LONG, count_words, drop_letters, group_variants, rotations, spelling_variants_job
+from tessera.llm.spelling import LONG, count_words, group_variants, rotations
 from tests.llm.texts import lower_ascii, odd_documents, odd_texts
 
 
@@ -18,16 +17,19 @@ def one_edit(a, b):
 
 def plain_words(texts):
     counts = Counter()
-    for i, text in texts:
-        for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            run = lower_ascii(run)
-            h = zlib.crc32(f"{i}:{run}".encode())
-            counts[run[:h % len(run)] + run[h % len(run) + 1:] if h % 31 == 0 else run] += 1
+    for text in texts:
+        counts.update(lower_ascii(run) for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""))
     return {w: n for w, n in counts.items() if len(w) >= 7 and n >= 2}
 
 
 def plain_variants(counts):
-    near = {w: [v for v in counts if one_edit(w, v)] for w in counts}
+    # Words one edit apart agree once each has lost a letter or none; long words are compared with all.
+    lost = {}
+    for w in counts:
+        for part in {w, *(w[:i] + w[i + 1:] for i in range(len(w)))} if len(w) < 100 else {""}:
+            lost.setdefault(part, set()).add(w)
+    near = {w: {v for part in ([w, *(w[:i] + w[i + 1:] for i in range(len(w)))] if len(w) < 100 else [""])
+                for v in lost[part] if one_edit(w, v)} for w in counts}
     best = {w: min(near[w], key=lambda v: (-counts[v], v)) for w in counts if near[w]}
     form = {w: v for w, v in best.items() if counts[v] >= 10 * counts[w]}
 
@@ -37,7 +39,7 @@ def plain_variants(counts):
     return {(w, form.get(w), root(w), n, len(near[w]), counts.get(form.get(w))) for w, n in counts.items()}
 
 
-def test_words_and_their_neighbours_in_whole_texts(spark, tmp_path):
+def test_words_and_their_neighbours_in_whole_texts(spark):
     rng, stems = random.Random(3), ["colouring", "measurement", "straßenbahn", "aaaaaaaa", "bananana", "évènement"]
     texts = odd_texts()
     for _ in range(300):
@@ -48,9 +50,8 @@ def test_words_and_their_neighbours_in_whole_texts(spark, tmp_path):
             words.append(w[:at] + rng.choice(["", "a", "n", "ñ", w[at] * 2]) + w[at + 1:])
         texts.append(rng.choice([" ", "1", "\n×÷Ÿ"]).join(words).replace("colour", rng.choice(["Colour", "colour"])))
     docs = odd_documents(spark, texts, word="clashes", n="clashes")
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
-    found = [tuple(r) for r in spelling_variants_job(spark, str(tmp_path)).collect()]
-    want = plain_variants(plain_words(enumerate(texts)))
+    found = [tuple(r) for r in group_variants(count_words(docs)).collect()]
+    want = plain_variants(plain_words(texts))
     assert len(found) == len(want) and set(found) == want
 
 
@@ -71,5 +72,5 @@ def test_dense_neighbourhoods_and_long_words(spark):
 
 def test_no_words(spark):
     docs = odd_documents(spark, [None, "", "short 123"])
-    assert group_variants(count_words(docs, drop_letters)).count() == 0
+    assert group_variants(count_words(docs)).count() == 0
     assert group_variants(count_words(docs.limit(0))).count() == 0
