@@ -56,13 +56,13 @@ COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58
 ANY = "|".join((EMAIL, SECRET, ACCESS_KEY, PASSWORD, IP, DATE, DAY_OR_MONTH_FIRST, SSN, CARD, INTERNATIONAL, PHONE))
 
 
-def _draw(key: str, kind: Column, step: Column, value: Column) -> Column:
+def _draw(key: str | Column, kind: Column, step: Column, value: Column) -> Column:
     """A keyed pseudo-random number of 60 bits."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, step.cast("string"), value.cast("string"), F.lit(key)), 256)
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
-def feistel(key: str, kind: Column, left: Column, right: Column, n_left: Column, n_right: Column) -> Column:
+def feistel(key: str | Column, kind: Column, left: Column, right: Column, n_left: Column, n_right: Column) -> Column:
     """Permute the pairs (left, right) of numbers below n_left and n_right; returns a struct with l and r."""
     start = F.struct(left.cast("long").alias("l"), right.cast("long").alias("r"))
 
@@ -74,7 +74,7 @@ def feistel(key: str, kind: Column, left: Column, right: Column, n_left: Column,
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, step)
 
 
-def permute_digits(key: str, kind: str, digits: Column) -> Column:
+def permute_digits(key: str | Column, kind: str, digits: Column) -> Column:
     """Permute a string of 2 to 18 digits among the strings of its length."""
     half = (F.length(digits) / 2).cast("int")
     rest = F.length(digits) - half
@@ -85,7 +85,7 @@ def permute_digits(key: str, kind: str, digits: Column) -> Column:
         F.lpad(s["l"].cast("string"), half, "0"), F.lpad(s["r"].cast("string"), rest, "0"))), 1)
 
 
-def permute_ssn(key: str, digits: Column) -> Column:
+def permute_ssn(key: str | Column, digits: Column) -> Column:
     """Permute the digits of valid social security numbers among each other."""
     again = lambda d, i: F.when((i > 0) & ~d.rlike(INVALID_SSN), d).otherwise(permute_digits(key, "ssn", d))
     return F.aggregate(F.sequence(F.lit(0), F.lit(TRIES)), digits, again)
@@ -122,7 +122,7 @@ def _date(day: Column) -> Column:
     return F.date_add(F.lit("1900-01-01").cast("date"), day)
 
 
-def _permute_day(key: str, day: Column) -> Column:
+def _permute_day(key: str | Column, day: Column) -> Column:
     a, b = DATE_SPAN
     span = F.floor(day / (a * b)).cast("int")
     within = day - span * (a * b)
@@ -130,7 +130,7 @@ def _permute_day(key: str, day: Column) -> Column:
     return (span * (a * b) + moved["l"] * b + moved["r"]).cast("int")
 
 
-def _day_or_month_first(value: Column, key: str) -> Column:
+def _day_or_month_first(value: Column, key: str | Column) -> Column:
     """The pseudonym of a date that ends with its year; NULL if there is no such date.
 
     With slashes the month is read first, with dots and hyphens the day; where that
@@ -161,7 +161,7 @@ def _day_or_month_first(value: Column, key: str) -> Column:
     return F.element_at(F.transform(F.transform(F.array(start), moved), write), 1)
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: str | Column) -> Column:
     """The pseudonym of one value found by the patterns above, or the value itself if it is not valid."""
     digits = _digits(value)
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
@@ -211,7 +211,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .otherwise(value))
 
 
-def pseudonymise_text(text: Column, key: str) -> Column:
+def pseudonymise_text(text: Column, key: str | Column) -> Column:
     """``text`` with each personal value replaced by its pseudonym."""
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     between = F.split(text, ANY, -1)
@@ -220,8 +220,14 @@ def pseudonymise_text(text: Column, key: str) -> Column:
 
 
 def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
-    """All rows and columns of ``docs``, with personal data in ``column`` replaced."""
-    return docs.withColumn(column, pseudonymise_text(F.col(column).cast("string"), key))
+    """All rows and columns of ``docs``, with personal data in ``column`` replaced.
+
+    The key comes from a table of one row.  A literal would show in ``explain()``
+    and in event logs.
+    """
+    secret, = free_names(docs, "secret")
+    keyed = docs.withColumn(secret, docs.sparkSession.createDataFrame([(key,)], "secret string").scalar())
+    return keyed.withColumn(column, pseudonymise_text(F.col(column).cast("string"), F.col(secret))).drop(secret)
 
 
 @cache
