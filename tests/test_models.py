@@ -17,6 +17,10 @@ def test_fraud_model_meets_its_floor_and_reloads(spark, sf001):
     assert a.exceptAll(b).count() == 0
 
 
+def test_fraud_training_stores_no_tree_position_for_every_row(spark):
+    assert not fraud.fraud_pipeline().getStages()[-1].getCacheNodeIds()
+
+
 def test_churn_training_stores_no_tree_position_for_every_row(spark):
     assert not churn.churn_pipeline(400).getStages()[-1].getCacheNodeIds()
 
