@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm.language import fit_language_model, identify_language
-from tessera.llm.quality_model import document_statistics, isotonic, keep_good_documents, quality_scores
+from tessera.llm.quality_model import (
+    chosen_labels, document_statistics, isotonic, keep_good_documents, labelled_texts, quality_scores)
 from tests.llm.texts import odd_documents, odd_texts, prose
 
 ENDINGS = {"aa": ["on", "er", "ity", "ness"], "bb": ["ung", "lich", "heit", "ß"], "cc": ["ção", "ões", "ñar", "é"]}
@@ -46,6 +47,22 @@ def test_quality_without_labels_or_documents(spark):
     assert document_statistics(docs.limit(0)).count() == 0
 
 
+def test_texts_for_the_fit_are_chosen_without_a_shuffle_of_texts(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    labels = spark.range(2000).selectExpr("id as doc_id", "1 as quality")
+    chosen = chosen_labels(labels, fit_rows=200)
+    ids = {r.doc_id for r in chosen.collect()}
+    assert 100 < len(ids) < 300 and chosen_labels(labels).count() == 2000
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the labels were a large table
+    try:
+        texts = labelled_texts(docs, chosen)
+        assert {(r.doc_id, r.text) for r in texts.collect()} == {(i, f"text {i}") for i in ids}
+        assert "SortMergeJoin" not in texts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_isotonic_against_the_closest_of_many_sequences():
     values, weights = np.array([0.3, 0.1, 0.5, 0.4, 0.4, 0.9]), np.array([1.0, 3, 1, 1, 2, 1])
     fit = isotonic(values, weights)
