Upserts read only the days they touch, and the feature stream computes each batch once

Symptom: account_day_features_stream ran its aggregation three times in every micro-batch after the first, and each upsert read the whole features table.
Evidence: State updates were counted three times a batch. Spark found only one of the batch's three uses in its cache, and the join that picked the touched days read all files first.
Fix: The batch is stored once before the upsert reads it. The touched days go into the scan as plain values, so files of other days are skipped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2094 -> 1838 s, shuffle 3.06 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 4.99 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7036 -> 4717 s, shuffle 19.20 -> 15.58 GB, spill 0.00 -> 0.58 GB, read 30.70 -> 30.51 GB, longest task 54 -> 53 s, peak JVM execution memory of a task 1342 -> 1309 MB; with hot keys, at 1 GB of input CPU 1919 -> 1434 s, shuffle 2.75 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 4.69 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -48,13 +48,9 @@ def account_day_features_stream(events: DataFrame, table: str, checkpoint: str,
     days = daily_activity(events).select(*DAY_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The upsert reads the batch twice; caching it is enough, since the stream's own checkpoint,
-        # not a copy of each batch, is what a restart recovers from.
-        batch = batch.persist()
-        try:
-            upsert_partitions(batch, table, FEATURE_KEYS, "event_date", validate=False, materialize=False)
-        finally:
-            batch.unpersist()
+        # The upsert stores the batch before it reads it again.  A batch that is only cached would be computed anew,
+        # state store included, by plans that use it twice: Spark does not find the second use in its cache.
+        upsert_partitions(batch, table, FEATURE_KEYS, "event_date", validate=False)
 
     writer = days.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
