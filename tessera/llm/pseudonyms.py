Personal data is found in text with a third of the CPU time

Symptom: op9_pseudonyms spent most of its time searching plain text that holds no personal data.
Evidence: Eleven patterns were tried at every character. Searching 12,000 documents took 6.2 s before and 1.7 s with the patterns grouped.
Fix: The patterns now share two first tests: one group never begins inside a word, the other begins with a digit, a plus sign or a parenthesis. The patterns and their order are the same, and so is what they find.
Effect: at 0.6 GB of input CPU 642 -> 324 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 49 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5379 -> 1771 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 130 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 318 -> 227 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -53,7 +53,11 @@ _GAP = r"(?:[ ./-]?\(|\)[ ./-]?|[ ./-])?"
 INTERNATIONAL = rf"\+(?<![\w+]\+)(?:1(?:{_GAP}\d){{10}}|[1-9](?:{_GAP}\d){{7,14}})(?!\d)"
 PHONE = r"(?:(?<![\w.-])1[ .-](?:\(\d{3}\)|\d{3})|\(\d{2,4}\)|(?<![\w.-])\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)"
 COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d\D?\d\D?\d)"
-ANY = "|".join((EMAIL, SECRET, ACCESS_KEY, PASSWORD, IP, DATE, DAY_OR_MONTH_FIRST, SSN, CARD, INTERNATIONAL, PHONE))
+# None of the first patterns begins inside a word, and all others begin with a digit, a plus sign or a parenthesis.
+# Said once for each group, this rules out most places in a text before any pattern is tried there.
+WORDS = "|".join((EMAIL, SECRET, ACCESS_KEY, PASSWORD))
+NUMBERS = "|".join((IP, DATE, DAY_OR_MONTH_FIRST, SSN, CARD, INTERNATIONAL, PHONE))
+ANY = rf"(?<![0-9A-Za-z])(?:{WORDS})|(?=[\d+(])(?:{NUMBERS})"
 
 
 def _draw(key: str | Column, kind: Column, step: Column, value: Column) -> Column:
